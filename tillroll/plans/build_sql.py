@@ -64,7 +64,9 @@ items_p AS (
 products_p AS (SELECT * FROM products_b WHERE stock_code IS DISTINCT FROM 'B')
 """
 
-_ALL = f"WITH {STAGING_CTE}, {_CUSTOMERS}, {_MODAL}, {_PRODUCTS}, {_INVOICES}, {_ITEMS}, {_PURGED}"
+# The built tables before (_b) and after (_p) the bad-debt purge, as common table expressions.
+BUILT_TABLES_CTE = f"WITH {STAGING_CTE}, {_CUSTOMERS}, {_MODAL}, {_PRODUCTS}, {_INVOICES}, {_ITEMS}, {_PURGED}"
+_ALL = BUILT_TABLES_CTE
 
 BUILD_CUSTOMERS_SQL = f"{_ALL} SELECT customer_id, country FROM customers_b"
 MODAL_DESCRIPTIONS_SQL = f"{_ALL} SELECT stock_code, description FROM modal"
