@@ -209,3 +209,18 @@ def customer_country_conflicts(stg: DataFrame) -> DataFrame:
         )
         .where(F.col("country_count") > 1)
     )
+
+
+def late_lines(stg: DataFrame) -> DataFrame:
+    """Per file: lines, lines with a real invoice time, and lines dated before
+    the day preceding the file's cut (a file normally carries the day before)."""
+    from tillroll.functions.text import parse_datetime
+
+    d = parse_datetime("invoice_date")
+    cutoff = F.date_sub(F.to_date("received_at"), 1).cast("timestamp_ntz")
+    return stg.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(d).alias("dated_lines"),
+        F.count_if(d < cutoff).cast("bigint").alias("late_lines"),
+        F.min(d).alias("oldest_invoice_date"),
+    )
