@@ -187,3 +187,35 @@ SELECT r.request_id, r.entity, r.key_value,
        CASE WHEN r.dup THEN 0 ELSE coalesce(d.rows, 0) END AS rows_deleted
 FROM ranked r LEFT JOIN decided d ON d.request_id = r.request_id
 """
+
+MERGE_EXPORT_INTO_DATABASE_SQL = f"""{BUILT_TABLES_CTE},
+c AS (
+  SELECT s.customer_id AS sid, b.customer_id AS bid, s.country AS sc, b.country AS bc
+  FROM customers s FULL JOIN customers_b b ON s.customer_id = b.customer_id
+),
+new_items AS (
+  SELECT invoice_no, stock_code, quantity, unit_price FROM items_p
+  EXCEPT
+  SELECT upper(rtrim(invoice_no)), upper(rtrim(stock_code)), quantity, unit_price FROM invoice_items
+)
+SELECT 'customers' AS table_name, count(sid) AS rows_before, count(*) FILTER (WHERE sid IS NULL) AS rows_added,
+       count(*) FILTER (WHERE sid IS NOT NULL AND bc IS NOT NULL
+                        AND upper(strip_accents(rtrim(bc))) > upper(strip_accents(rtrim(sc)))) AS rows_changed,
+       count(*) AS rows_after
+FROM c
+UNION ALL
+SELECT 'products', (SELECT count(*) FROM products),
+       (SELECT count(*) FROM products_p WHERE upper(rtrim(stock_code)) NOT IN
+          (SELECT upper(rtrim(stock_code)) FROM products)), 0,
+       (SELECT count(*) FROM products) + (SELECT count(*) FROM products_p WHERE upper(rtrim(stock_code)) NOT IN
+          (SELECT upper(rtrim(stock_code)) FROM products))
+UNION ALL
+SELECT 'invoices', (SELECT count(*) FROM invoices),
+       (SELECT count(*) FROM invoices_p WHERE upper(rtrim(invoice_no)) NOT IN
+          (SELECT upper(rtrim(invoice_no)) FROM invoices)), 0,
+       (SELECT count(*) FROM invoices) + (SELECT count(*) FROM invoices_p WHERE upper(rtrim(invoice_no)) NOT IN
+          (SELECT upper(rtrim(invoice_no)) FROM invoices))
+UNION ALL
+SELECT 'invoice_items', (SELECT count(*) FROM invoice_items), (SELECT count(*) FROM new_items), 0,
+       (SELECT count(*) FROM invoice_items) + (SELECT count(*) FROM new_items)
+"""
