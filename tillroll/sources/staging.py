@@ -32,21 +32,27 @@ def read_export_csv(spark: SparkSession, path: str, source_file_col: bool = True
 
     A header line is skipped and columns bind by position.  Doubled quotes
     inside a quoted field are one quote.  An empty field stays the empty
-    string; only the literal \\N marks NULL.  Each line gets the name of its
-    file and its data line number, so copies of one file collapse in
-    staging.  Line numbers come from the file's line order within each file
-    and are computed by Spark, not on the driver.
+    string; only the literal \\N marks NULL.  (Spark's CSV reader returns
+    NULL for an empty field, so NULL becomes '' first and \\N becomes NULL
+    after.)  Each line gets the name of its file and its data line number,
+    so copies of one file collapse in staging.  Line numbers come from the
+    file's line order within each file and are computed by Spark, not on
+    the driver.
     """
-    df = (
+    raw = (
         spark.read.schema(S.EXPORT_CSV)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "\\N")
-        .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    df = raw.select(
+        *[
+            F.when(F.col(c).isNull(), F.lit("")).when(F.col(c) == "\\N", F.lit(None)).otherwise(F.col(c)).alias(c)
+            for c in S.EXPORT_TEXT_COLUMNS
+        ]
+    )
     if not source_file_col:
         return df
     from pyspark.sql import Window
