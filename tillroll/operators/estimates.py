@@ -1,7 +1,10 @@
 """Cheap estimates over the whole export, with stated error bounds.
 
-* distinct counts use Spark's HyperLogLog++ aggregate with a 1% relative
-  standard deviation, far inside a 5% tolerance;
+* distinct counts use theta sketches with 2^14 nominal entries: exact
+  while a group has fewer distinct values than that, and about 0.8%
+  relative standard error beyond (a 5% tolerance is over six standard
+  errors).  Sketches merge across partitions, so the aggregation is
+  partial before the exchange and a group's memory stays bounded;
 * quantiles use Spark's approximate percentile, which returns values of the
   column with a rank error of at most 1/accuracy of the row count;
 * frequent products use mergeable Misra-Gries summaries: each partition
@@ -22,7 +25,11 @@ from tillroll.functions.text import fold_key, fold_text, parse_customer_id, pars
 from tillroll.operators.analytics import invoice_totals
 from tillroll.sources.tables import Database
 
-DISTINCT_RSD = 0.01
+THETA_LG_NOMINAL_ENTRIES = 14
+
+
+def _distinct_estimate(c: str) -> F.Column:
+    return F.theta_sketch_estimate(F.theta_sketch_agg(c, THETA_LG_NOMINAL_ENTRIES)).cast("double")
 
 
 def approx_distinct_customers_by_country(stg: DataFrame) -> DataFrame:
@@ -30,7 +37,7 @@ def approx_distinct_customers_by_country(stg: DataFrame) -> DataFrame:
         stg.select(parse_customer_id("customer_id").alias("c"), fold_text("country").alias("country"))
         .where(F.col("c").isNotNull() & (F.col("country") != ""))
         .groupBy("country")
-        .agg(F.approx_count_distinct("c", DISTINCT_RSD).cast("double").alias("est_customers"))
+        .agg(_distinct_estimate("c").alias("est_customers"))
     )
 
 
@@ -39,7 +46,7 @@ def approx_daily_distinct_invoices(stg: DataFrame) -> DataFrame:
         stg.select(F.to_date(parse_datetime("invoice_date")).alias("invoice_day"), fold_key("invoice").alias("i"))
         .where(F.col("invoice_day").isNotNull())
         .groupBy("invoice_day")
-        .agg(F.approx_count_distinct("i", DISTINCT_RSD).cast("double").alias("est_invoices"))
+        .agg(_distinct_estimate("i").alias("est_invoices"))
     )
 
 
