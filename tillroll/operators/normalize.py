@@ -33,6 +33,35 @@ from tillroll.sources.tables import Database
 
 ITEM_KEY = ["invoice_no", "stock_code", "quantity", "unit_price"]
 
+TYPED_MARK = "fcountry"
+
+
+def typed_lines(stg: DataFrame) -> DataFrame:
+    """Every staging line parsed and folded once.
+
+    All four tables are aggregations of these columns, so the regular
+    expressions, casts and folding run once per line instead of once per
+    table; written out, the typed lines are a compact columnar input from
+    which each table reads only its own columns.
+    """
+    if TYPED_MARK in stg.columns:
+        return stg
+    return stg.select(
+        "source_file",
+        "line_no",
+        fold_key("invoice").alias("invoice_no"),
+        fold_key("stock_code").alias("stock_code"),
+        F.when(~is_blank("description"), fold_text("description")).alias("fdesc"),
+        F.when(~is_blank("description"), F.rtrim("description")).alias("desc_spelling"),
+        parse_quantity("quantity").alias("quantity"),
+        parse_price("price").alias("unit_price"),
+        parse_datetime("invoice_date").alias("invoice_date"),
+        F.when(~is_blank("customer_id"), F.rtrim("customer_id")).alias("customer_text"),
+        parse_customer_id("customer_id").alias("customer_id"),
+        fold_text("country").alias(TYPED_MARK),
+        F.rtrim("country").alias("country_spelling"),
+    )
+
 
 # ---------------------------------------------------------------- customers
 def customer_partials(stg: DataFrame) -> DataFrame:
@@ -41,15 +70,13 @@ def customer_partials(stg: DataFrame) -> DataFrame:
     The pair is a mergeable partial: the maximum of partials is the partial
     of the union, which lets a stream fold batches into the same answer.
     """
+    t = typed_lines(stg)
     return (
-        stg.select(
-            parse_customer_id("customer_id").alias("customer_id"),
-            F.struct(
-                fold_text("country").alias("folded"),
-                F.rtrim("country").alias("spelling"),
-            ).alias("pick"),
+        t.where(F.col("customer_id").isNotNull() & (F.col(TYPED_MARK) != ""))
+        .select(
+            "customer_id",
+            F.struct(F.col(TYPED_MARK).alias("folded"), F.col("country_spelling").alias("spelling")).alias("pick"),
         )
-        .where(F.col("customer_id").isNotNull() & (F.col("pick.folded") != ""))
         .groupBy("customer_id")
         .agg(F.max("pick").alias("pick"))
     )
@@ -71,13 +98,10 @@ def build_customers(stg: DataFrame) -> DataFrame:
 def description_counts(stg: DataFrame) -> DataFrame:
     """Lines per (folded code, folded non-blank description), with the
     smallest original spelling.  Counts add up across batches."""
+    t = typed_lines(stg)
     return (
-        stg.where(~is_blank("description") & F.col("stock_code").isNotNull())
-        .select(
-            fold_key("stock_code").alias("stock_code"),
-            fold_text("description").alias("fdesc"),
-            F.rtrim("description").alias("spelling"),
-        )
+        t.where(F.col("fdesc").isNotNull() & F.col("stock_code").isNotNull())
+        .select("stock_code", "fdesc", F.col("desc_spelling").alias("spelling"))
         .groupBy("stock_code", "fdesc")
         .agg(F.count(F.lit(1)).alias("lines"), F.min("spelling").alias("spelling"))
     )
@@ -102,9 +126,7 @@ def modal_descriptions(stg: DataFrame) -> DataFrame:
 
 
 def stock_codes(stg: DataFrame) -> DataFrame:
-    return stg.select(fold_key("stock_code").alias("stock_code")).where(
-        F.col("stock_code").isNotNull()
-    ).distinct()
+    return typed_lines(stg).select("stock_code").where(F.col("stock_code").isNotNull()).distinct()
 
 
 def products_from(codes: DataFrame, modal: DataFrame) -> DataFrame:
@@ -121,11 +143,8 @@ def invoice_partials(stg: DataFrame) -> DataFrame:
     """Per folded invoice: latest valid time and greatest non-blank customer
     text.  Both are maxima, so partials of batches merge by max."""
     return (
-        stg.select(
-            fold_key("invoice").alias("invoice_no"),
-            parse_datetime("invoice_date").alias("invoice_date"),
-            F.when(~is_blank("customer_id"), F.rtrim("customer_id")).alias("customer_text"),
-        )
+        typed_lines(stg)
+        .select("invoice_no", "invoice_date", "customer_text")
         .groupBy("invoice_no")
         .agg(F.max("invoice_date").alias("invoice_date"), F.max("customer_text").alias("customer_text"))
     )
@@ -172,12 +191,11 @@ def build_invoices(stg: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ invoice items
 def typed_items(stg: DataFrame) -> DataFrame:
-    return stg.select(
-        fold_key("invoice").alias("invoice_no"),
-        fold_key("stock_code").alias("stock_code"),
-        parse_quantity("quantity").alias("quantity"),
-        parse_price("price").alias("unit_price"),
-    ).where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
+    return (
+        typed_lines(stg)
+        .select(*ITEM_KEY)
+        .where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
+    )
 
 
 def build_invoice_items(stg: DataFrame) -> DataFrame:
@@ -231,7 +249,10 @@ def retype_staging_columns(stg: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ whole build
 def build_database(stg: DataFrame) -> Database:
-    """The four tables before the bad-debt purge (items without ids yet)."""
+    """The four tables before the bad-debt purge (items without ids yet).
+
+    Accepts staging or its typed lines."""
+    stg = typed_lines(stg)
     return Database(
         customers=build_customers(stg),
         products=build_products(stg),

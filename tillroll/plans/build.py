@@ -157,8 +157,8 @@ def build_tables_from_staging(spark: SparkSession, stg: DataFrame, out: str) ->
     dirty export (an invoice whose customer never had a country, a line of
     an invoice without a readable time) and are written as a report.
     """
-    built = N.build_database(stg)
-    built = _write_database(spark, built, out + "/built", with_ids=False)
+    typed = storage.write_and_read(spark, N.typed_lines(stg), out + "/typed_lines")
+    built = _write_database(spark, N.build_database(typed), out + "/built", with_ids=False)
     dup = K.check_primary_key(built.customers, "customers", "customer_id").unionByName(
         K.check_primary_key(built.products, "products", "stock_code")
     ).unionByName(K.check_primary_key(built.invoices, "invoices", "invoice_no"))
