@@ -19,12 +19,15 @@ LINE_KEY = ["source_file", "line_no"]
 def to_staging(export: DataFrame) -> DataFrame:
     """One row per (source_file, line_no).
 
-    Rows sharing that pair are full copies, so any one of them is the line.
-    The aggregation is partial before the shuffle, so a re-delivered file
-    costs one hash-partitioned exchange on the line key and no skew: a file
-    is spread over many line numbers.
+    Rows sharing that pair are full copies of one line (a file delivered
+    again repeats its lines exactly), so removing whole-row duplicates keeps
+    each line once.  Grouping on every column keeps the plan a plain hash
+    aggregate, and because no column can be pruned out of it, every
+    figure computed from the same staging shares one exchange instead of
+    re-deduplicating per figure.  Lines repeated inside a file under other
+    line numbers differ in line_no and are all kept.
     """
-    return export.select(*S.EXPORT.fieldNames()).dropDuplicates(LINE_KEY)
+    return export.select(*S.EXPORT.fieldNames()).distinct()
 
 
 def read_export_csv(spark: SparkSession, path: str, source_file_col: bool = True) -> DataFrame:
