@@ -427,3 +427,60 @@ def customer_invoice_lookup(invoices: DataFrame, customer_id: int = 10007, is_ca
     return invoices.where(
         (F.col("customer_id") == F.lit(customer_id)) & (F.col("is_cancelled") == F.lit(is_cancelled))
     ).select("invoice_no", "invoice_date")
+
+
+# ------------------------------------------------------- added domain reports
+def product_return_rate(db: Database) -> DataFrame:
+    """Per stock code as stored: units sold on non-cancelled positive lines,
+    units taken back on negative lines (cancellations and returns), and the
+    share taken back (NULL when nothing was sold)."""
+    rows = db.invoice_items.join(db.invoices.select("invoice_no", "is_cancelled"), "invoice_no")
+    sold = F.when(~F.col("is_cancelled") & (F.col("quantity") > 0), F.col("quantity"))
+    back = F.when(F.col("quantity") < 0, -F.col("quantity"))
+    agg = rows.groupBy("stock_code").agg(
+        F.coalesce(F.sum(sold), F.lit(0)).cast("bigint").alias("units_sold"),
+        F.coalesce(F.sum(back), F.lit(0)).cast("bigint").alias("units_returned"),
+    )
+    return agg.withColumn(
+        "return_rate",
+        F.when(F.col("units_sold") > 0, F.col("units_returned") / F.col("units_sold")).cast("double"),
+    )
+
+
+BASKET_BUCKETS = ((1, 1, "1"), (2, 5, "2-5"), (6, 10, "6-10"), (11, 20, "11-20"), (21, None, "21+"))
+
+
+def basket_size_distribution(db: Database) -> DataFrame:
+    """Non-cancelled invoices with items, bucketed by distinct products on
+    the invoice: invoices per bucket and their total value (any price)."""
+    per_invoice = (
+        db.invoice_items.join(db.invoices.where(~F.col("is_cancelled")).select("invoice_no"), "invoice_no")
+        .groupBy("invoice_no")
+        .agg(F.count_distinct("stock_code").alias("_n"), F.sum(line_total()).alias("_v"))
+    )
+    bucket = None
+    for lo, hi, label in BASKET_BUCKETS:
+        cond = (F.col("_n") >= lo) & ((F.col("_n") <= hi) if hi is not None else F.lit(True))
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    return per_invoice.groupBy(bucket.alias("basket_size")).agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("_v").cast(MONEY).alias("invoice_value")
+    )
+
+
+def customer_activity_by_month(db: Database) -> DataFrame:
+    """Per calendar month: identified customers with a non-cancelled order,
+    those ordering for the first time, and those who had ordered before."""
+    orders = db.invoices.where(~F.col("is_cancelled") & F.col("customer_id").isNotNull()).select(
+        "customer_id", F.date_format("invoice_date", "yyyy-MM").alias("invoice_month")
+    )
+    active = orders.distinct()
+    first = orders.groupBy("customer_id").agg(F.min("invoice_month").alias("_first"))
+    return (
+        active.join(first, "customer_id")
+        .groupBy("invoice_month")
+        .agg(
+            F.count(F.lit(1)).alias("active_customers"),
+            F.count_if(F.col("invoice_month") == F.col("_first")).cast("bigint").alias("new_customers"),
+            F.count_if(F.col("invoice_month") > F.col("_first")).cast("bigint").alias("returning_customers"),
+        )
+    )
