@@ -95,12 +95,15 @@ def build_customers(stg: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------- products
-def description_counts(stg: DataFrame) -> DataFrame:
+def description_counts(stg: DataFrame, with_blank: bool = False) -> DataFrame:
     """Lines per (folded code, folded non-blank description), with the
-    smallest original spelling.  Counts add up across batches."""
+    smallest original spelling.  Counts add up across batches.  With
+    `with_blank`, codes whose lines have no description also get a row
+    (fdesc NULL), so the counts double as the list of codes seen."""
     t = typed_lines(stg)
+    keep = F.col("stock_code").isNotNull() & (F.lit(with_blank) | F.col("fdesc").isNotNull())
     return (
-        t.where(F.col("fdesc").isNotNull() & F.col("stock_code").isNotNull())
+        t.where(keep)
         .select("stock_code", "fdesc", F.col("desc_spelling").alias("spelling"))
         .groupBy("stock_code", "fdesc")
         .agg(F.count(F.lit(1)).alias("lines"), F.min("spelling").alias("spelling"))
@@ -108,7 +111,7 @@ def description_counts(stg: DataFrame) -> DataFrame:
 
 
 def modal_from_counts(counts: DataFrame) -> DataFrame:
-    merged = counts.groupBy("stock_code", "fdesc").agg(
+    merged = counts.where(F.col("fdesc").isNotNull()).groupBy("stock_code", "fdesc").agg(
         F.sum("lines").alias("lines"), F.min("spelling").alias("spelling")
     )
     # Most lines wins; ties go to the smaller folded description.

@@ -166,8 +166,28 @@ def validation_summary(stg: DataFrame) -> DataFrame:
     )
 
 
-def file_quality_profile(stg: DataFrame) -> DataFrame:
-    """The quality figures per export file, so each file can be judged alone."""
+PROFILE_COLUMNS = [
+    "source_file",
+    "received_at",
+    "lines",
+    "missing_description",
+    "missing_customer_id",
+    "cancelled_rows",
+    "negative_quantity_rows",
+    "zero_or_negative_price_rows",
+    "invoices",
+]
+LATE_COLUMNS = ["source_file", "lines", "dated_lines", "late_lines", "oldest_invoice_date"]
+
+
+def file_figures(stg: DataFrame) -> DataFrame:
+    """Every per-file figure (quality profile and late lines) in one
+    aggregation keyed on the file; each report selects its columns and
+    Spark prunes the aggregates it does not need."""
+    from tillroll.functions.text import parse_datetime
+
+    d = parse_datetime("invoice_date")
+    cutoff = F.date_sub(F.to_date("received_at"), 1).cast("timestamp_ntz")
     return stg.groupBy("source_file").agg(
         F.max("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("lines"),
@@ -175,9 +195,17 @@ def file_quality_profile(stg: DataFrame) -> DataFrame:
         _count_if(F.upper(F.col("invoice")).startswith("C")).alias("cancelled_rows"),
         *_invalid_amounts(),
         F.count_distinct(fold_key("invoice")).alias("invoices"),
+        F.count(d).alias("dated_lines"),
+        F.count_if(d < cutoff).cast("bigint").alias("late_lines"),
+        F.min(d).alias("oldest_invoice_date"),
     )
 
 
+def file_quality_profile(stg: DataFrame) -> DataFrame:
+    """The quality figures per export file, so each file can be judged alone."""
+    return file_figures(stg).select(*PROFILE_COLUMNS)
+
+
 def redelivered_files(export: DataFrame) -> DataFrame:
     """Files in which some line number landed more than once (export as landed)."""
     per_line = export.groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("n"))
@@ -214,13 +242,4 @@ def customer_country_conflicts(stg: DataFrame) -> DataFrame:
 def late_lines(stg: DataFrame) -> DataFrame:
     """Per file: lines, lines with a real invoice time, and lines dated before
     the day preceding the file's cut (a file normally carries the day before)."""
-    from tillroll.functions.text import parse_datetime
-
-    d = parse_datetime("invoice_date")
-    cutoff = F.date_sub(F.to_date("received_at"), 1).cast("timestamp_ntz")
-    return stg.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(d).alias("dated_lines"),
-        F.count_if(d < cutoff).cast("bigint").alias("late_lines"),
-        F.min(d).alias("oldest_invoice_date"),
-    )
+    return file_figures(stg).select(*LATE_COLUMNS)
