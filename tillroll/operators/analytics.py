@@ -259,22 +259,22 @@ def guest_revenue_share(db: Database) -> DataFrame:
     by_type = named.unionByName(guests).groupBy("buyer_type").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue")
     )
-    total = by_type.agg(F.sum("revenue").alias("_total"))
-    return by_type.crossJoin(total).select(
+    total = by_type.agg(F.sum("revenue")).scalar()
+    return by_type.select(
         "buyer_type",
         "orders",
         "revenue",
-        (F.col("revenue").cast("double") / F.col("_total").cast("double")).alias("revenue_share"),
+        (F.col("revenue").cast("double") / total.cast("double")).alias("revenue_share"),
     )
 
 
 def invoice_by_number(db: Database, invoice_no: str = "500000") -> DataFrame:
     """One invoice with all of its lines, matched folded."""
     inv = db.invoices.where(folded_equals("invoice_no", invoice_no)).select(
-        "invoice_date", "customer_id", "is_cancelled"
+        fold_key("invoice_no").alias("_k"), "invoice_date", "customer_id", "is_cancelled"
     )
-    items = db.invoice_items.where(folded_equals("invoice_no", invoice_no))
-    return items.crossJoin(inv).select(
+    items = db.invoice_items.where(folded_equals("invoice_no", invoice_no)).withColumn("_k", fold_key("invoice_no"))
+    return items.join(inv, "_k").select(
         "invoice_no", "invoice_date", "customer_id", "is_cancelled", "item_id", "stock_code", "quantity", "unit_price"
     )
 

@@ -93,11 +93,10 @@ def approx_frequent_products(
     codes = stg.select(fold_key("stock_code").alias("stock_code"))
     summaries = codes.mapInPandas(_misra_gries(k), SUMMARY_SCHEMA)
     merged = summaries.groupBy("stock_code").agg(F.sum("est").alias("est"), F.sum("lines").alias("lines"))
-    total = merged.agg(F.sum("lines").alias("n"))
+    total = merged.agg(F.sum("lines")).scalar()
     threshold = (support + floor) / 2
     return (
         merged.where(F.col("stock_code").isNotNull())
-        .crossJoin(total)
-        .where(F.col("est") >= F.col("n") * F.lit(threshold))
+        .where(F.col("est") >= total * F.lit(threshold))
         .select("stock_code", F.col("est").cast("bigint").alias("est_lines"))
     )

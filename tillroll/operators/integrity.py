@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
+from tillroll.functions.rows import side_by_side
 from tillroll.functions.text import fold_key
 from tillroll.sources.tables import Database
 
@@ -159,8 +160,9 @@ def delete_cascade_frames(
     keyed = items.withColumn("_k", fold_key("invoice_no"))
     items_left = keyed.join(doomed_keys, "_k", "left_anti").drop("_k")
     items_gone = keyed.join(doomed_keys, "_k", "left_semi")
-    counts = doomed.agg(F.count(F.lit(1)).alias("invoices_deleted")).crossJoin(
-        items_gone.agg(F.count(F.lit(1)).alias("items_deleted"))
+    counts = side_by_side(
+        doomed.agg(F.count(F.lit(1)).alias("invoices_deleted")),
+        items_gone.agg(F.count(F.lit(1)).alias("items_deleted")),
     )
     return kept, items_left, counts
 
@@ -189,8 +191,9 @@ def delete_restrict_plan(parents: DataFrame, predicate: F.Column, child: DataFra
     pk = fold_key(parent_col) if pdt == "string" else F.col(parent_col)
     refs = child.select(ck.alias("_k")).where(F.col("_k").isNotNull()).distinct()
     referenced = doomed.withColumn("_k", pk).join(refs, "_k", "left_semi")
-    counts = doomed.agg(F.count(F.lit(1)).alias("matched")).crossJoin(
-        referenced.agg(F.count(F.lit(1)).alias("referenced"))
+    counts = side_by_side(
+        doomed.agg(F.count(F.lit(1)).alias("matched")),
+        referenced.agg(F.count(F.lit(1)).alias("referenced")),
     )
     return counts, kept
 

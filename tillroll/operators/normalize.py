@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.rows import side_by_side
 from tillroll.functions.text import (
     fold_key,
     fold_text,
@@ -270,7 +271,7 @@ def table_row_counts(db: Database) -> DataFrame:
     p = db.products.agg(F.count(F.lit(1)).alias("product_rows"))
     i = db.invoices.agg(F.count(F.lit(1)).alias("invoice_rows"))
     t = db.invoice_items.agg(F.count(F.lit(1)).alias("invoice_item_rows"))
-    return c.crossJoin(p).crossJoin(i).crossJoin(t)
+    return side_by_side(c, p, i, t)
 
 
 class ReferencedParentError(RuntimeError):
@@ -315,7 +316,7 @@ def purge_leftovers(db: Database, invoice_prefix: str = "A", code: str = "B") ->
     )
     items = db.invoice_items.agg(F.count_if(fold_key("stock_code") == code).cast("bigint").alias("bad_debt_items"))
     prods = db.products.agg(F.count_if(fold_key("stock_code") == code).cast("bigint").alias("bad_debt_products"))
-    return inv.crossJoin(items).crossJoin(prods)
+    return side_by_side(inv, items, prods)
 
 
 def final_audit(db: Database, invoice_prefix: str = "A") -> DataFrame:
@@ -325,4 +326,4 @@ def final_audit(db: Database, invoice_prefix: str = "A") -> DataFrame:
             "leftover_bad_debt_invoices"
         )
     )
-    return table_row_counts(db).crossJoin(left)
+    return side_by_side(table_row_counts(db), left)

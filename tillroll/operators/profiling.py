@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.rows import side_by_side
 from tillroll.functions.text import (
     fold_key,
     fold_text,
@@ -148,8 +149,7 @@ def validation_summary(stg: DataFrame) -> DataFrame:
         F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("rows_in_duplicate_groups"),
     )
     bad = _malformed(stg).agg(F.count(F.lit(1)).alias("malformed_customer_ids"))
-    # Each side is exactly one row, so these joins are one-row products.
-    row = scalars.crossJoin(variants).crossJoin(dups).crossJoin(bad)
+    row = side_by_side(scalars, variants, dups, bad)
     return row.select(
         "row_count",
         "missing_description",

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tillroll import schema as S
 from tillroll import storage
+from tillroll.functions.rows import side_by_side
 from tillroll.operators import layout as L
 from tillroll.sources.tables import read_table
 
@@ -58,7 +59,8 @@ def layout_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end = JANUARY_2010
     candidates = layout.where(F.col(L.MONTH).isin(L.months_touched(start, end)))
     lo, hi = L.range_bounds(start, end)
-    return layout.agg(F.count(F.lit(1)).alias("total_rows")).crossJoin(
+    return side_by_side(
+        layout.agg(F.count(F.lit(1)).alias("total_rows")),
         candidates.agg(
             F.count(F.lit(1)).alias("candidate_rows"),
             F.count_if(F.col("invoice_date").between(lo, hi)).cast("bigint").alias("matching_rows"),
