@@ -145,3 +145,19 @@ def test_header_only_file(spark, tmp_path):
     assert one(P.staging_row_count(stg)) == {"row_count": 0}
     assert one(P.missing_values(stg)) == {"missing_description": None, "missing_customer_id": None}
     assert one(P.date_range(stg)) == {"earliest": None, "latest": None}
+
+
+def test_large_file_numbered_across_splits(spark, tmp_path):
+    """A file read in several splits keeps its line order in line_no."""
+    body = "".join(
+        f"{700000 + i},C{i % 7},ITEM {i},1,2011-06-01 10:00:00,1.00,{12000 + i % 5}.0,France\n" for i in range(20000)
+    )
+    (tmp_path / "big.csv").write_text(GOLDEN.splitlines()[0] + "\n" + body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_export_csv(spark, str(tmp_path))
+        rows = df.select("invoice", "line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 20000
+    assert all(int(r["invoice"]) - 700000 + 1 == r["line_no"] for r in rows)

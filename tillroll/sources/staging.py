@@ -30,18 +30,24 @@ def to_staging(export: DataFrame) -> DataFrame:
     return export.select(*S.EXPORT.fieldNames()).distinct()
 
 
-def read_export_csv(spark: SparkSession, path: str, source_file_col: bool = True) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read raw comma-separated export files with the declared eight-column schema.
 
     A header line is skipped and columns bind by position.  Doubled quotes
     inside a quoted field are one quote.  An empty field stays the empty
     string; only the literal \\N marks NULL.  (Spark's CSV reader returns
     NULL for an empty field, so NULL becomes '' first and \\N becomes NULL
-    after.)  Each line gets the name of its file and its data line number,
-    so copies of one file collapse in staging.  Line numbers come from the
-    file's line order within each file and are computed by Spark, not on
-    the driver.
+    after.)
+
+    Each line gets the name of its file and its data line number, so copies
+    of one file collapse in staging.  Lines are numbered within each file
+    split (a window bounded by the split size), and each split is shifted by
+    the lines of the earlier splits of its file, ordered by their byte
+    offset; the offsets are one row per split.  A large file is therefore
+    numbered by many tasks, never by one.
     """
+    from pyspark.sql import Window
+
     raw = (
         spark.read.schema(S.EXPORT_CSV)
         .option("header", True)
@@ -49,23 +55,25 @@ def read_export_csv(spark: SparkSession, path: str, source_file_col: bool = True
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .csv(path)
+        .select(
+            *S.EXPORT_TEXT_COLUMNS,
+            F.col("_metadata.file_name").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_pos"),
+        )
     )
-    df = raw.select(
-        *[
-            F.when(F.col(c).isNull(), F.lit("")).when(F.col(c) == "\\N", F.lit(None)).otherwise(F.col(c)).alias(c)
-            for c in S.EXPORT_TEXT_COLUMNS
-        ]
-    )
-    if not source_file_col:
-        return df
-    from pyspark.sql import Window
-
-    df = df.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
-    df = df.withColumn("_pos", F.monotonically_increasing_id())
-    w = Window.partitionBy("source_file").orderBy("_pos")
-    return (
-        df.withColumn("line_no", F.row_number().over(w).cast("bigint"))
-        .withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-        .drop("_pos")
-        .select(*S.EXPORT.fieldNames())
+    text = [
+        F.when(F.col(c).isNull(), F.lit("")).when(F.col(c) == "\\N", F.lit(None)).otherwise(F.col(c)).alias(c)
+        for c in S.EXPORT_TEXT_COLUMNS
+    ]
+    in_split = F.row_number().over(Window.partitionBy("source_file", "_split").orderBy("_pos"))
+    numbered = raw.select(*text, "source_file", "_split", in_split.alias("_n"))
+    splits = numbered.groupBy("source_file", "_split").agg(F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("source_file", "_split", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_off"))
+    return numbered.join(offsets, ["source_file", "_split"]).select(
+        *S.EXPORT_TEXT_COLUMNS,
+        "source_file",
+        (F.col("_off") + F.col("_n")).cast("bigint").alias("line_no"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
     )
