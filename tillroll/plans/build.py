@@ -20,7 +20,7 @@ from tillroll.operators import integrity as K
 from tillroll.operators import normalize as N
 from tillroll.operators.validation import line_violations
 from tillroll.sources.loader import load_export
-from tillroll.sources.staging import to_staging
+from tillroll.sources.staging import shared_staging, to_staging
 from tillroll.sources.tables import Database, read_export
 
 
@@ -68,13 +68,18 @@ def retype_staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.retype_staging_columns(staging(spark, data_dir))
 
 
+def _shared(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Staging read by all four tables at once: one shared exchange.
+    return shared_staging(read_export(spark, data_dir), S.EXPORT_TEXT_COLUMNS)
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the four built tables before the purge."""
-    return N.table_row_counts(N.build_database(staging(spark, data_dir)))
+    return N.table_row_counts(N.build_database(_shared(spark, data_dir)))
 
 
 def _purged(spark: SparkSession, data_dir: str) -> tuple[Database, DataFrame]:
-    return N.purge_bad_debt(N.build_database(staging(spark, data_dir)))
+    return N.purge_bad_debt(N.build_database(_shared(spark, data_dir)))
 
 
 def purge_bad_debt(spark: SparkSession, data_dir: str) -> DataFrame:

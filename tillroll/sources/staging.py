@@ -20,14 +20,24 @@ def to_staging(export: DataFrame) -> DataFrame:
     """One row per (source_file, line_no).
 
     Rows sharing that pair are full copies of one line (a file delivered
-    again repeats its lines exactly), so removing whole-row duplicates keeps
-    each line once.  Grouping on every column keeps the plan a plain hash
-    aggregate, and because no column can be pruned out of it, every
-    figure computed from the same staging shares one exchange instead of
-    re-deduplicating per figure.  Lines repeated inside a file under other
-    line numbers differ in line_no and are all kept.
+    again repeats its lines exactly), so any one of them is the line.  The
+    deduplication keeps only the key as grouping columns, so Spark prunes
+    every column a query does not read before the exchange.  Lines repeated
+    inside a file under other line numbers differ in line_no and are kept.
     """
-    return export.select(*S.EXPORT.fieldNames()).distinct()
+    return export.select(*S.EXPORT.fieldNames()).dropDuplicates(LINE_KEY)
+
+
+def shared_staging(export: DataFrame, columns) -> DataFrame:
+    """Staging restricted to the line key and `columns`, for a query that
+    reads it in several branches.
+
+    As copies agree on every column, a whole-row distinct over these
+    columns keeps each line once.  Its grouping columns cannot be pruned,
+    so all branches plan the same exchange and Spark runs it once.
+    """
+    cols = list(dict.fromkeys([*LINE_KEY, *columns]))
+    return export.select(*cols).distinct()
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
