@@ -19,6 +19,7 @@ from tillroll.functions.rows import side_by_side
 from tillroll.functions.text import fold_key
 from tillroll.sources.tables import Database
 
+
 def _key_text(df: DataFrame, key: str) -> F.Column:
     return F.col(key).cast("string")
 
