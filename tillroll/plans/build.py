@@ -84,10 +84,9 @@ def _purged(spark: SparkSession, data_dir: str) -> tuple[Database, DataFrame]:
 
 def purge_bad_debt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed per table by the bad-debt purge, after writing the purged tables."""
-    built = N.build_database(staging(spark, data_dir))
     out = storage.run_dir(spark, "purge_bad_debt")
-    # Write the built tables first, so the purge and its counts read files.
-    written = _write_database(spark, built, out + "/built", with_ids=False)
+    # The built tables are written first, so the purge and its counts read files.
+    written = write_built_tables(spark, staging(spark, data_dir), out)
     purged, removed = N.purge_bad_debt(written)
     _write_database(spark, purged, out + "/purged", with_ids=False)
     return removed
@@ -140,6 +139,13 @@ def _write_database(spark: SparkSession, db: Database, path: str, with_ids: bool
     return Database(**tables)
 
 
+def write_built_tables(spark: SparkSession, stg: DataFrame, out: str) -> Database:
+    """Parse staging once into typed lines, write them, then build and
+    write the four tables (before the purge) from the written lines."""
+    typed = storage.write_and_read(spark, N.typed_lines(stg), out + "/typed_lines")
+    return _write_database(spark, N.build_database(typed), out + "/built", with_ids=False)
+
+
 class IntegrityError(RuntimeError):
     """Built tables break a key; nothing is written."""
 
@@ -162,8 +168,7 @@ def build_tables_from_staging(spark: SparkSession, stg: DataFrame, out: str) ->
     dirty export (an invoice whose customer never had a country, a line of
     an invoice without a readable time) and are written as a report.
     """
-    typed = storage.write_and_read(spark, N.typed_lines(stg), out + "/typed_lines")
-    built = _write_database(spark, N.build_database(typed), out + "/built", with_ids=False)
+    built = write_built_tables(spark, stg, out)
     dup = K.check_primary_key(built.customers, "customers", "customer_id").unionByName(
         K.check_primary_key(built.products, "products", "stock_code")
     ).unionByName(K.check_primary_key(built.invoices, "invoices", "invoice_no"))
