@@ -29,8 +29,16 @@ def to_staging(export: DataFrame) -> DataFrame:
     such files is one row per file, and Spark broadcasts it only when it
     has measured it as small.  Lines repeated inside a file under other
     line numbers differ in line_no and are kept.
+
+    Everything downstream parses every line, so the lines must spread over
+    the cluster: a large export splits into many scan tasks by itself, and
+    an export stored in fewer splits than the cluster has cores (one small
+    file of one row group) is spread round-robin first.
     """
     lines = export.select(*S.EXPORT.fieldNames())
+    cores = export.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
     repeated_files = (
         lines.groupBy(*LINE_KEY)
         .agg(F.count(F.lit(1)).alias("_copies"))
