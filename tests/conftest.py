@@ -11,7 +11,11 @@ def spark():
     session = get_session(
         "local[4]",
         app_name="tillroll-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"},
+        **{
+            "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "8",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tillroll-test-warehouse-"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
