@@ -264,7 +264,7 @@ def guest_revenue_share(db: Database) -> DataFrame:
         "buyer_type",
         "orders",
         "revenue",
-        (F.col("revenue").cast("double") / total.cast("double")).alias("revenue_share"),
+        F.try_divide(F.col("revenue").cast("double"), total.cast("double")).alias("revenue_share"),
     )
 
 

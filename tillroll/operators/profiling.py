@@ -64,9 +64,10 @@ def cancelled_rows(stg: DataFrame, prefix: str = "C") -> DataFrame:
 
 
 def _invalid_amounts():
+    # numbers too large for their column are judged by their text
     return [
-        _count_if(parse_quantity("quantity") < 0).alias("negative_quantity_rows"),
-        _count_if(parse_price("price") <= 0).alias("zero_or_negative_price_rows"),
+        _count_if((parse_quantity("quantity") < 0) | F.col("quantity").rlike(r"^-0*[1-9][0-9]*\z")).alias("negative_quantity_rows"),
+        _count_if((parse_price("price") <= 0) | F.col("price").rlike(r"^-[0-9]+(\.[0-9]+)?\z")).alias("zero_or_negative_price_rows"),
     ]
 
 

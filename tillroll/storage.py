@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     for key in (OUTPUT_DIR_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
+            if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+                spark.sparkContext.setCheckpointDir(value)
             return value.rstrip("/")
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
