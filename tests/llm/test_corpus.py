@@ -7,6 +7,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,3 +208,26 @@ def test_page_text(spark):
     assert got[99] == "" and "Share" not in got[5] and got[5].startswith("Head 5") and got[5].endswith("Text 5")
     deep = html.parse("<div>" * 5000 + "end")[0]
     assert html.page_blocks("<div>" * 5000 + "end", (deep, ""))[0][0][0] == "end"
+
+
+def test_next_bytes_share_one_probability():
+    text = b"abc abd abcab"
+    words = pd.DataFrame({"word": ["abc", "abd"], "n": [3, 2]})
+    code = scoring.code_for(words)
+    odds = np.zeros((len(scoring.ORDERS), scoring.TABLE), dtype="int8")
+    for table, places in zip(odds, scoring.decisions(text, code)):
+        table[places | 1], table[places & ~1] = 20, -20
+    model = scoring.Model(code, odds, np.full((scoring.GATES, len(odds)), 0.5, dtype="float32"))
+    # a text ends at once or starts with one of 256 bytes
+    ended = 10 ** model.log10_probability(b"")[0]
+    going_on = sum(10 ** first_byte_log10(model, bytes([b])) for b in range(256))
+    assert ended + going_on == pytest.approx(1, abs=1e-4)
+
+
+def first_byte_log10(model, byte: bytes) -> float:
+    """log10 of the probability that a text starts with a byte: its score without the end that follows."""
+    places = scoring.decisions(byte, model.code)
+    first = model.code.size[scoring.END * (scoring.END + 1) + byte[0]]
+    x = np.array([table[p[:first]] for table, p in zip(model.odds, places)]) / scoring.ODDS_STEPS
+    chance = 1e-4 + (1 - 2e-4) / (1 + np.exp(-(model.weights[0] @ x)))
+    return float(np.log10(chance).sum())

@@ -1,14 +1,16 @@
 """Scoring texts with a language model by online logistic context mixing.
 
 A text is read byte by byte, and each byte as the yes/no decisions of a Huffman
-code, so that frequent bytes take few decisions.  For every decision several
-predictors, which know the last one, the last three bytes or the word so far,
-look up how it went in training in a hashed table of counts.  Their log odds are added up with weights, chosen by a
-gate, and the weights are refined while a text is read: they start from common
+code that depends on the byte before, so that likely bytes take few decisions.
+For every decision several predictors, which know the last two, four and six
+bytes, look up in a hashed table how it went in training.  Their log odds are
+added up with weights, and a gate picks the weights: it asks how sure the longest
+context is.  The weights are refined while a text is read: they start from common
 values and follow the prediction errors of the text so far.
 
 Counts are learned from every training document; partitions add up their own
-tables and Spark merges them by slot.  The tables have a fixed size.
+tables, and Spark merges these piece by piece.  A table has `2 ** SLOT_BITS`
+slots however large the input is.
 
 Beside the mixed score there is a plain unigram score over words.  Frequent
 words are looked up where a text is read; only rare ones are joined by a shuffle.
@@ -30,26 +32,34 @@ from pyspark.sql import functions as F
 from tillroll.llm.decontaminate import lower_ascii
 from tillroll.llm.tables import stored
 
-CONTEXTS = 3  # the last byte, the last three bytes, the word so far
-SLOT_BITS = 20
-END = 256  # the symbol after the last byte
-GATES = 16
+ORDERS = (2, 4, 6)  # how many of the last bytes each predictor knows
+SLOT_BITS = 22
+TABLE = 2 << SLOT_BITS  # a slot has one place for each outcome
+PIECE = 1 << 17  # places of a table that are merged together
+END = 256  # the symbol after the last byte, and before the first
+ODDS_STEPS = 8  # log odds are kept in eighths
+SURE = 2 * ODDS_STEPS
+GATES = 3  # the longest context is new, unsure or sure
 RATE = 0.02
+_ODD = 0x9E3779B1  # multiplying by it scatters 32-bit numbers
 
 
 @dataclass(frozen=True)
 class Code:
-    """A binary code for bytes and END: the nodes and decisions of symbol s are at start[s] onwards, size[s] many."""
+    """A binary code for each symbol after each other one.
+
+    The decisions of symbol s after symbol b are `steps[start[p]:start[p] + size[p]]`
+    with p = b * (END + 1) + s.  A step holds the scattered number of its node and,
+    in the lowest bit, the outcome.
+    """
 
     size: np.ndarray
     start: np.ndarray
-    nodes: np.ndarray
-    bits: np.ndarray
-    depth: np.ndarray
+    steps: np.ndarray
 
 
-def huffman(counts: Counter) -> Code:
-    """Huffman code for the 257 symbols; symbols without a count have one."""
+def huffman(counts: Counter) -> list[list[tuple[int, int]]]:
+    """(node, outcome) from the root, for each of the 257 symbols; symbols without a count have a code too."""
     heap = [(counts[s] + 1, s, (s,)) for s in range(END + 1)]
     heapq.heapify(heap)
     path: list[list[tuple[int, int]]] = [[] for _ in heap]
@@ -61,80 +71,71 @@ def huffman(counts: Counter) -> Code:
                 path[s].append((node, bit))
         heapq.heappush(heap, (a[0] + b[0], min(a[1], b[1]), a[2] + b[2]))
         node += 1
-    steps = [p[::-1] for p in path]
-    size = np.array([len(p) for p in steps])
-    flat = np.array([step for p in steps for step in p])
-    depth = np.concatenate([np.arange(n) for n in size])
-    start = (np.cumsum(size) - size).astype("int32")
-    return Code(size.astype("int32"), start, flat[:, 0], flat[:, 1].astype("int8"), np.minimum(depth, GATES // 2 - 1).astype("int8"))
-
-
-def _scrambled(n: int) -> np.ndarray:
-    x = (np.arange(1, n + 1, dtype="uint64") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
-    return x.astype("int32")
-
-
-_NODE_SLOTS = _scrambled(END + 1)
-
-
-_MIX = 0x9E3779B97F4A7C15
-_UNMIX = np.uint64(pow(_MIX, -1, 1 << 64))
-_MIX = np.uint64(_MIX)
-
-
-def _context_slots(symbols: np.ndarray) -> list[np.ndarray]:
-    """For each position the slot of the last byte, of the last three, and of the bytes since the last white space."""
-    before = lambda n: np.concatenate([np.zeros(n, "uint64"), symbols[: len(symbols) - n] + np.uint64(1)])[: len(symbols)]
-    one = before(1)
-    three = one + (before(2) << np.uint64(9)) + (before(3) << np.uint64(18))
-    # sums of bytes times powers give every word's hash as a difference, brought to a common power by the inverse
-    power = np.cumprod(np.full(len(symbols), _MIX))
-    sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum((symbols[:-1] + np.uint64(1)) * power[:-1])])
-    space = (symbols[:-1] <= 32).nonzero()[0] + 1
-    begin = np.zeros(len(symbols), "int64")
-    begin[space] = space
-    begin = np.maximum.accumulate(begin)
-    word = (sums - sums[begin]) * np.cumprod(np.full(len(symbols), _UNMIX))[begin] + np.uint64(3)
-    mixed = [one * _MIX, (three + np.uint64(1 << 40)) * _MIX, (word ^ (word >> np.uint64(29))) * _MIX]
-    return [(m >> np.uint64(64 - SLOT_BITS)).astype("int32") for m in mixed]
-
-
-def decisions(text: bytes, code: Code) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """For each decision of a text and its end: the slot for every context, the decision, and its depth."""
-    symbols = np.append(np.frombuffer(text, dtype="uint8").astype("int64"), END)
-    sizes = code.size[symbols]
-    at = np.arange(sizes.sum(), dtype="int32") + np.repeat(code.start[symbols] - (np.cumsum(sizes, dtype="int32") - sizes), sizes)
-    node_slots = _NODE_SLOTS[code.nodes][at]
-    return [np.repeat(c, sizes) ^ node_slots for c in _context_slots(symbols.astype("uint64"))], code.bits[at], code.depth[at]
+    return [p[::-1] for p in path]
+
+
+def code_for(words: pd.DataFrame) -> Code:
+    """The code that suits texts of these words, each with its count `n`."""
+    after: dict[int, Counter] = {}
+    every: Counter = Counter({END: 1})
+    for word, n in zip(words["word"], words["n"]):
+        spaced = b" " + word.encode() + b" "
+        for last, byte in zip(spaced, spaced[1:]):
+            after.setdefault(last, Counter())[byte] += int(n)
+            every[byte] += int(n)
+    usual = huffman(every)
+    paths = [p for last in range(END + 1) for p in (huffman(after[last]) if last in after else usual)]
+    size = np.array([len(p) for p in paths], dtype="int32")
+    node, outcome = np.array([step for p in paths for step in p], dtype="uint32").T
+    steps = ((node + np.uint32(1)) * np.uint32(_ODD) >> np.uint32(32 - SLOT_BITS)) * np.uint32(2) + outcome
+    return Code(size, np.cumsum(size, dtype="int32") - size, steps.astype("int32"))
+
+
+def decisions(text: bytes, code: Code) -> list[np.ndarray]:
+    """For every predictor, the place in its table of each decision of a text and its end, as it went."""
+    symbols = np.empty(len(text) + 2, dtype="int32")
+    symbols[0] = symbols[-1] = END
+    symbols[1:-1] = np.frombuffer(text, dtype="uint8")
+    pair = symbols[:-1] * np.int32(END + 1) + symbols[1:]
+    sizes = code.size[pair]
+    first = np.cumsum(sizes, dtype="int32") - sizes
+    steps = code.steps.take(np.repeat(code.start[pair] - first, sizes) + np.arange(sizes.sum(), dtype="int32"))
+    places = []
+    seen = np.zeros(len(pair), dtype="uint32")
+    for back in range(1, max(ORDERS) + 1):
+        seen *= np.uint32(_ODD)
+        seen[back - 1 :] += symbols[: max(0, len(pair) - back + 1)].astype("uint32") + np.uint32(1)
+        if back in ORDERS:
+            mixed = (seen ^ (seen >> np.uint32(15))) * np.uint32(_ODD)
+            slot = (mixed ^ (mixed >> np.uint32(13))) * np.uint32(_ODD) >> np.uint32(32 - SLOT_BITS)
+            places.append(np.repeat((slot << np.uint32(1)).astype("int32"), sizes) ^ steps)
+    return places
 
 
 @dataclass(frozen=True)
 class Model:
-    """Log odds of a 1 by order and slot, and the weights a text starts with, by gate and order."""
+    """Log odds of what happened by predictor and place, and the weights a text starts with, by gate and predictor."""
 
     code: Code
     odds: np.ndarray
     weights: np.ndarray
 
-    def log10_probability(self, text: bytes, block: int = 4096) -> tuple[float, np.ndarray]:
+    def log10_probability(self, text: bytes, block: int = 8192) -> tuple[float, np.ndarray]:
         """log10 of the probability of a text and its end, and the weights after it."""
-        slots, bits, depth = decisions(text, self.code)
+        places = decisions(text, self.code)
         weights, total = self.weights.copy(), 0.0
-        for lo in range(0, len(bits), block):
-            part = slice(lo, lo + block)
-            x = [self.odds[i][s[part]] for i, s in enumerate(slots)]
-            # the gate: how deep in the code, and whether the word so far is known
-            gate = depth[part] + (x[-1] != 0) * np.int8(GATES // 2)
-            sign = 2 * bits[part].astype("float32") - 1
-            agreed = sign * sum(weights[gate, i] * xi for i, xi in enumerate(x))
+        for lo in range(0, len(places[0]), block):
+            x = np.array([table.take(p[lo : lo + block]) for table, p in zip(self.odds, places)], dtype="float32")
+            known = np.abs(x[-1])
+            gate = np.array([known == 0, (known > 0) & (known < SURE), known >= SURE], dtype="float32")
+            x *= np.float32(1 / ODDS_STEPS)
+            agreed = (gate * (weights @ x)).sum(axis=0)
             # the probability given to what happened, kept away from 0 and 1
             chance = np.float32(1e-4) + np.float32(1 - 2e-4) / (1 + np.exp(-np.clip(agreed, -30, 30)))
             total += float(np.log10(chance).sum(dtype="float64"))
-            error = sign * (1 - chance)
-            rate = RATE / np.sqrt(np.bincount(gate, minlength=GATES) + 1)
-            for i, xi in enumerate(x):
-                weights[:, i] += rate * np.bincount(gate, error * xi, GATES)
-        return float(total), weights
+            rate = RATE / np.sqrt(gate.sum(axis=1, keepdims=True) + 1)
+            weights += rate * ((gate * (1 - chance)) @ x.T)
+        return total, weights
 
 
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
@@ -143,55 +144,58 @@ def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(F.explode(words).alias("word")).where("word != ''").groupBy("word").agg(F.count("*").alias("n"))
 
 
-def _count_slots(texts: Iterator[bytes], code: Code) -> Iterator[pd.DataFrame]:
-    """Adds up decisions by order and slot over one partition."""
-    counts = np.zeros((CONTEXTS, 2 << SLOT_BITS), "int64")
-    waiting: list[tuple] = []
-    size = 0
+def _count(texts: Iterator[bytes], code: Code) -> Iterator[pd.DataFrame]:
+    """Adds up one partition's decisions: for each piece of a table, the places that occur and how often."""
+    counts = np.zeros((len(ORDERS), TABLE), dtype="uint32")
+    for text in texts:
+        for table, places in zip(counts, decisions(text, code)):
+            np.add.at(table, places, np.uint32(1))
+    for piece, row in enumerate(counts.reshape(-1, PIECE)):
+        used = np.flatnonzero(row).astype("int32")
+        if len(used):
+            yield pd.DataFrame({"piece": [piece], "places": [used.tobytes()], "n": [row[used].tobytes()]})
 
-    def add() -> None:
-        bits = np.concatenate([b for _, b in waiting])
-        for i in range(CONTEXTS):
-            counts[i] += np.bincount(np.concatenate([s[i] for s, _ in waiting]) * 2 + bits, minlength=counts.shape[1])
 
-    for text in texts:
-        slots, bits, _ = decisions(text, code)
-        waiting.append((slots, bits))
-        size += len(bits)
-        if size > 4_000_000:
-            add()
-            waiting, size = [], 0
-    if waiting:
-        add()
-    for i, row in enumerate(counts):
-        used = np.flatnonzero(row)
-        for some in np.array_split(used, len(used) // 100_000 + 1):
-            yield pd.DataFrame({"slot": some + i * len(row), "n": row[some]})
+def _merge(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The log odds of one piece of a table, from the counts of all partitions."""
+    total = np.zeros(PIECE)
+    for batch in batches:
+        for places, n in zip(batch["places"], batch["n"]):
+            total[np.frombuffer(places, dtype="int32")] += np.frombuffer(n, dtype="uint32")
+    log = np.log(total.reshape(-1, 2) + 0.4)
+    odds = np.clip(np.rint((log - log[:, ::-1]) * ODDS_STEPS), -127, 127).astype("int8")
+    yield pd.DataFrame({"piece": [key[0]], "odds": [odds.tobytes()]})
 
 
 def learn(docs: DataFrame, common: pd.DataFrame, text_col: str = "text", tuning_texts: int = 100) -> Model:
-    """Learn the tables from all texts, and the first weights from `tuning_texts` of them in a fixed order.
+    """Learn the tables from the texts, and the first weights from `tuning_texts` of them.
 
+    The tuning texts are those of 200 to 20,000 bytes with the smallest hashes, at
+    most one in twenty; the tables must not know them, so they are not counted.
     `common` has frequent words and their counts; the code for bytes is made from them.
     """
-    frequency: Counter = Counter({32: int(common["n"].sum()), END: 1})
-    for word, n in zip(common["word"], common["n"]):
-        for byte in word.encode():
-            frequency[byte] += int(n)
-    code = huffman(frequency)
+    code = code_for(common)
     texts = docs.select(F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
+    fitting = F.length("text").between(200, 20_000)
+    some = (
+        texts.where(fitting)
+        .select("text", F.xxhash64("text").alias("hash"))
+        .orderBy("hash")
+        .limit(min(tuning_texts, docs.count() // 20))
+        .collect()
+    )
+    if some:
+        texts = texts.where(~(fitting & (F.xxhash64("text") <= some[-1]["hash"])))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _count_slots((t for b in batches for t in b["text"]), code)
-
-    slots = texts.mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(CONTEXTS * (2 << SLOT_BITS))
-    counts[slots["slot"].to_numpy("int64")] = slots["n"]
-    zeros, ones = counts[0::2], counts[1::2]
-    odds = np.log((ones + 0.4) / (zeros + 0.4)).astype("float32").reshape(CONTEXTS, -1)
-    model = Model(code, odds, np.full((GATES, CONTEXTS), 1 / CONTEXTS, dtype="float32"))
-    some = texts.where(F.length("text").between(200, 20_000)).orderBy(F.xxhash64("text")).limit(tuning_texts)
-    for row in some.collect():
+        return _count((t for b in batches for t in b["text"]), code)
+
+    pieces = texts.mapInPandas(count, "piece int, places binary, n binary").groupBy("piece")
+    odds = np.zeros((len(ORDERS) * TABLE // PIECE, PIECE), dtype="int8")
+    for row in pieces.applyInPandas(_merge, "piece int, odds binary").collect():
+        odds[row["piece"]] = np.frombuffer(row["odds"], dtype="int8")
+    model = Model(code, odds.reshape(len(ORDERS), TABLE), np.full((GATES, len(ORDERS)), 0.4, dtype="float32"))
+    for row in some:
         model = replace(model, weights=model.log10_probability(bytes(row["text"]))[1])
     return model
 
