@@ -101,14 +101,15 @@ def decisions(text: bytes, code: Code) -> list[np.ndarray]:
     first = np.cumsum(sizes, dtype="int32") - sizes
     steps = code.steps.take(np.repeat(code.start[pair] - first, sizes) + np.arange(sizes.sum(), dtype="int32"))
     places = []
+    numbers = (symbols + np.int32(1)).view("uint32")
     seen = np.zeros(len(pair), dtype="uint32")
     for back in range(1, max(ORDERS) + 1):
         seen *= np.uint32(_ODD)
-        seen[back - 1 :] += symbols[: max(0, len(pair) - back + 1)].astype("uint32") + np.uint32(1)
+        seen[back - 1 :] += numbers[: max(0, len(pair) - back + 1)]
         if back in ORDERS:
             mixed = (seen ^ (seen >> np.uint32(15))) * np.uint32(_ODD)
             slot = (mixed ^ (mixed >> np.uint32(13))) * np.uint32(_ODD) >> np.uint32(32 - SLOT_BITS)
-            places.append(np.repeat((slot << np.uint32(1)).astype("int32"), sizes) ^ steps)
+            places.append(np.repeat((slot << np.uint32(1)).view("int32"), sizes) ^ steps)
     return places
 
 
@@ -120,12 +121,14 @@ class Model:
     odds: np.ndarray
     weights: np.ndarray
 
-    def log10_probability(self, text: bytes, block: int = 8192) -> tuple[float, np.ndarray]:
+    def log10_probability(self, text: bytes, block: int = 16384) -> tuple[float, np.ndarray]:
         """log10 of the probability of a text and its end, and the weights after it."""
         places = decisions(text, self.code)
         weights, total = self.weights.copy(), 0.0
         for lo in range(0, len(places[0]), block):
-            x = np.array([table.take(p[lo : lo + block]) for table, p in zip(self.odds, places)], dtype="float32")
+            x = np.empty((len(places), min(block, len(places[0]) - lo)), dtype="float32")
+            for i, p in enumerate(places):
+                x[i] = self.odds[i].take(p[lo : lo + block])
             known = np.abs(x[-1])
             gate = np.array([known == 0, (known > 0) & (known < SURE), known >= SURE], dtype="float32")
             x *= np.float32(1 / ODDS_STEPS)
