@@ -185,9 +185,10 @@ def avg_invoice_value(db: Database) -> DataFrame:
 # ------------------------------------------------------------------- views
 def sales_detail(db: Database, register: bool = True) -> DataFrame:
     """Denormalized lines of identified customers, with no filter."""
+    # Invoices meet their customers first, so that lines never gather on a large customer's key.
+    invoices = db.invoices.join(db.customers, "customer_id")
     df = (
-        db.invoice_items.join(db.invoices, "invoice_no")
-        .join(db.customers, "customer_id")
+        db.invoice_items.join(invoices, "invoice_no")
         .join(db.products, "stock_code")
         .select(
             "customer_id",

@@ -20,35 +20,12 @@ def to_staging(export: DataFrame) -> DataFrame:
     """One row per (source_file, line_no).
 
     Rows sharing that pair are full copies of one line (a file delivered
-    again repeats its lines exactly), so any one of them is the line.  Only
-    re-delivered files can repeat a line, so the full rows of the other
-    files never need an exchange: the line keys alone are counted (a hash
-    aggregate on two columns, partial before its exchange) to find the
-    files with a repeated line, and only those files' lines are
-    deduplicated; every other line passes straight through.  The list of
-    such files is one row per file, and Spark broadcasts it only when it
-    has measured it as small.  Lines repeated inside a file under other
-    line numbers differ in line_no and are kept.
-
-    Everything downstream parses every line, so the lines must spread over
-    the cluster: a large export splits into many scan tasks by itself, and
-    an export stored in fewer splits than the cluster has cores (one small
-    file of one row group) is spread round-robin first.
+    again repeats its lines exactly), so any one of them is the line.  The
+    lines are dealt out by that pair, so a large file spreads over all tasks,
+    and only the columns that a query uses are moved.  Lines repeated inside a
+    file under other line numbers differ in line_no and are kept.
     """
-    lines = export.select(*S.EXPORT.fieldNames())
-    cores = export.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
-    repeated_files = (
-        lines.groupBy(*LINE_KEY)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select("source_file")
-        .distinct()
-    )
-    once = lines.join(repeated_files, "source_file", "left_anti")
-    again = lines.join(repeated_files, "source_file", "left_semi").dropDuplicates(LINE_KEY)
-    return once.unionByName(again)
+    return export.select(*S.EXPORT.fieldNames()).dropDuplicates(LINE_KEY)
 
 
 def shared_staging(export: DataFrame, columns) -> DataFrame:
