@@ -214,20 +214,54 @@ def test_next_bytes_share_one_probability():
     text = b"abc abd abcab"
     words = pd.DataFrame({"word": ["abc", "abd"], "n": [3, 2]})
     code = scoring.code_for(words)
-    odds = np.zeros((len(scoring.ORDERS), scoring.TABLE), dtype="int8")
-    for table, places in zip(odds, scoring.decisions(text, code)):
-        table[places | 1], table[places & ~1] = 20, -20
-    model = scoring.Model(code, odds, np.full((scoring.GATES, len(odds)), 0.5, dtype="float32"))
+    model = model_of(text, code)
     # a text ends at once or starts with one of 256 bytes
-    ended = 10 ** model.log10_probability(b"")[0]
+    ended = 10 ** model.log10_probabilities([b""])[0]
     going_on = sum(10 ** first_byte_log10(model, bytes([b])) for b in range(256))
     assert ended + going_on == pytest.approx(1, abs=1e-4)
 
 
+def model_of(text: bytes, code) -> scoring.Model:
+    """A model to which outcome 1 is likely wherever it knows the context from a text."""
+    pair, hashes = scoring.contexts([text])
+    node = code.node[code.spread(code.start[pair], code.size[pair])].view("uint64")
+    steps = [np.repeat(h >> np.uint64(24) << np.uint64(24), code.size[pair]) | node for h in hashes]
+    tables = [scoring.table_of([(s, np.full(len(s), 20, dtype="int8"))]) for s in steps]
+    return scoring.Model(code, tables, np.full((scoring.GATES, len(tables)), 0.5, dtype="float32"))
+
+
 def first_byte_log10(model, byte: bytes) -> float:
     """log10 of the probability that a text starts with a byte: its score without the end that follows."""
-    places = scoring.decisions(byte, model.code)
-    first = model.code.size[scoring.END * (scoring.END + 1) + byte[0]]
-    x = np.array([table[p[:first]] for table, p in zip(model.odds, places)]) / scoring.ODDS_STEPS
+    pair, hashes = scoring.contexts([byte])
+    size = model.code.size[pair[:1]]
+    places = model.code.spread(model.code.start[pair[:1]], size)
+    x = np.array(list(model.odds([h[:1] for h in hashes], size, model.code.node[places]))) * model.code.sign[places]
     chance = 1e-4 + (1 - 2e-4) / (1 + np.exp(-(model.weights[0] @ x)))
     return float(np.log10(chance).sum())
+
+
+def test_tables_grow_and_slots_know_their_context():
+    known, others = np.random.default_rng(1).integers(0, 1 << 63, (2, 300_000), dtype="uint64") << np.uint64(1)
+    table = scoring.table_of([(known >> np.uint64(8) << np.uint64(8), np.full(len(known), 20, dtype="int8"))])
+    assert len(table) >= 4 * len(known)
+    model = scoring.Model(None, [table], None)
+    one, root = np.ones(len(known), dtype="int64"), np.zeros(len(known), dtype="int64")
+    assert np.mean(next(model.odds([known], one, root)) > 0) > 0.85
+    assert np.mean(next(model.odds([others], one, root)) != 0) < 0.002
+
+
+def test_counts_passed_on_in_parts_add_up(monkeypatch):
+    texts = [bytes([97 + i % 7, 97 + i % 11, 97 + i % 13]) * 5 for i in range(400)]
+
+    def counted() -> Counter:
+        found = Counter()
+        for frame in scoring._count(iter(texts)):
+            for r in frame.itertuples():
+                keys, n = np.frombuffer(r.keys, "uint64"), np.frombuffer(r.n, "uint32")
+                found.update({(r.predictor, k): c for k, c in zip(keys.tolist(), n.tolist(), strict=True)})
+        return found
+
+    whole = counted()
+    monkeypatch.setattr(scoring, "GROUP", 500)
+    monkeypatch.setattr(scoring, "HELD", 300)
+    assert counted() == whole and whole.total() == len(scoring.ORDERS) * sum(len(t) + 1 for t in texts)

@@ -8,9 +8,11 @@ added up with weights, and a gate picks the weights: it asks how sure the longes
 context is.  The weights are refined while a text is read: they start from common
 values and follow the prediction errors of the text so far.
 
-Counts are learned from every training document; partitions add up their own
-tables, and Spark merges these piece by piece.  A table has `2 ** SLOT_BITS`
-slots however large the input is.
+Counts are learned from every training document; partitions count which bytes
+follow which, and Spark merges these counts piece by piece.  A table has at least
+ROOM slots for each decision that training brought up, so it grows with the
+training texts, and so does the memory that each process needs to score.  A slot
+keeps a check value of its context; another context that meets it there is new.
 
 Beside the mixed score there is a plain unigram score over words.  Frequent
 words are looked up where a text is read; only rare ones are joined by a shuffle.
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -33,29 +35,41 @@ from tillroll.llm.decontaminate import lower_ascii
 from tillroll.llm.tables import stored
 
 ORDERS = (2, 4, 6)  # how many of the last bytes each predictor knows
-SLOT_BITS = 22
-TABLE = 2 << SLOT_BITS  # a slot has one place for each outcome
-PIECE = 1 << 17  # places of a table that are merged together
 END = 256  # the symbol after the last byte, and before the first
+ROOM = 4  # slots of a table for each decision it knows, at least
+PIECE_BITS = 8  # a table is added up in so many parts, by the first bits of the context's hash
+PAIR_BITS = 17  # a symbol and the one before it
+GROUP = 1 << 16  # bytes of text that are read together
+HELD = 1 << 22  # counts that a task holds before it passes them on
 ODDS_STEPS = 8  # log odds are kept in eighths
-SURE = 2 * ODDS_STEPS
+SURE = 2  # log odds
 GATES = 3  # the longest context is new, unsure or sure
-RATE = 0.02
-_ODD = 0x9E3779B1  # multiplying by it scatters 32-bit numbers
+BLOCK = 16384  # decisions between two refinements of the weights
+RATE = 2e-6
+_ODD = np.uint64(0x9E3779B97F4A7C15)  # multiplying by it scatters 64-bit numbers
+
+# the log odds in a slot's entry, after its check value was compared by exclusive or: none if that left a difference
+_VALUES = np.zeros(1 << 16, dtype="float32")
+_VALUES[:256] = np.arange(256, dtype="uint8").view("int8") / np.float32(ODDS_STEPS)
 
 
 @dataclass(frozen=True)
 class Code:
     """A binary code for each symbol after each other one.
 
-    The decisions of symbol s after symbol b are `steps[start[p]:start[p] + size[p]]`
-    with p = b * (END + 1) + s.  A step holds the scattered number of its node and,
-    in the lowest bit, the outcome.
+    The decisions of symbol s after symbol b are at `start[p]` to `start[p] + size[p]`
+    with p = b * (END + 1) + s: `node` has their numbers, `sign` 1 or -1 for the
+    outcome.  The last BLOCK places stand for no decision; their sign is 0.
     """
 
     size: np.ndarray
     start: np.ndarray
-    steps: np.ndarray
+    node: np.ndarray
+    sign: np.ndarray
+
+    def spread(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The places start[i] to start[i] + size[i] for every i, one after another."""
+        return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
 
 
 def huffman(counts: Counter) -> list[list[tuple[int, int]]]:
@@ -85,60 +99,123 @@ def code_for(words: pd.DataFrame) -> Code:
             every[byte] += int(n)
     usual = huffman(every)
     paths = [p for last in range(END + 1) for p in (huffman(after[last]) if last in after else usual)]
-    size = np.array([len(p) for p in paths], dtype="int32")
-    node, outcome = np.array([step for p in paths for step in p], dtype="uint32").T
-    steps = ((node + np.uint32(1)) * np.uint32(_ODD) >> np.uint32(32 - SLOT_BITS)) * np.uint32(2) + outcome
-    return Code(size, np.cumsum(size, dtype="int32") - size, steps.astype("int32"))
-
-
-def decisions(text: bytes, code: Code) -> list[np.ndarray]:
-    """For every predictor, the place in its table of each decision of a text and its end, as it went."""
-    symbols = np.empty(len(text) + 2, dtype="int32")
-    symbols[0] = symbols[-1] = END
-    symbols[1:-1] = np.frombuffer(text, dtype="uint8")
-    pair = symbols[:-1] * np.int32(END + 1) + symbols[1:]
-    sizes = code.size[pair]
-    first = np.cumsum(sizes, dtype="int32") - sizes
-    steps = code.steps.take(np.repeat(code.start[pair] - first, sizes) + np.arange(sizes.sum(), dtype="int32"))
-    places = []
-    numbers = (symbols + np.int32(1)).view("uint32")
-    seen = np.zeros(len(pair), dtype="uint32")
-    for back in range(1, max(ORDERS) + 1):
-        seen *= np.uint32(_ODD)
-        seen[back - 1 :] += numbers[: max(0, len(pair) - back + 1)]
-        if back in ORDERS:
-            mixed = (seen ^ (seen >> np.uint32(15))) * np.uint32(_ODD)
-            slot = (mixed ^ (mixed >> np.uint32(13))) * np.uint32(_ODD) >> np.uint32(32 - SLOT_BITS)
-            places.append(np.repeat((slot << np.uint32(1)).view("int32"), sizes) ^ steps)
-    return places
+    size = np.array([len(p) for p in paths])
+    node, outcome = np.array([step for p in paths for step in p] + [(0, 0.5)] * BLOCK).T
+    return Code(size, np.cumsum(size) - size, node.astype("int64"), (2 * outcome - 1).astype("float32"))
+
+
+def contexts(texts: Sequence[bytes], spare: int = 0) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each byte of the texts and each text's end: its pair of symbols, and every predictor's hash of what came before.
+
+    `spare` more places follow each end.
+    """
+    back = max(ORDERS)
+    gap = bytes(back)
+    data = np.frombuffer(gap + gap.join(texts) + gap, dtype="uint8")
+    length = np.array([len(t) for t in texts])
+    start = np.cumsum(length + back) - length
+    edges = np.zeros(len(data), dtype="int8")
+    edges[start] += 1
+    edges[start + length] -= 1
+    inside = np.cumsum(edges, dtype="int8").view("bool")
+    symbols = np.where(inside, data, np.uint64(END))
+    for more in range(spare + 1):
+        inside[start + length + more] = True
+    here = np.flatnonzero(inside)
+    seen, hashes = np.zeros(len(data) - back, dtype="uint64"), []
+    for i in range(1, back + 1):
+        seen |= symbols[back - i : len(data) - i] << np.uint64(9 * (i - 1))
+        if i in ORDERS:
+            mixed = seen.take(here - back) * _ODD
+            hashes.append((mixed ^ (mixed >> np.uint64(32))) * _ODD)
+    return (symbols[here - 1] * np.uint64(END + 1) + symbols[here]).astype("int64"), hashes
+
+
+def check_value(hashes: np.ndarray) -> np.ndarray:
+    """The upper byte of a slot's entry, by which a context knows its own; no table is so large that it uses these bits."""
+    return (hashes >> np.uint64(16)).astype("uint16") & np.uint16(0xFF00)
+
+
+def grouped(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The texts in groups of about GROUP bytes."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text) + max(ORDERS)
+        if size >= GROUP:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 @dataclass(frozen=True)
 class Model:
-    """Log odds of what happened by predictor and place, and the weights a text starts with, by gate and predictor."""
+    """A table of log odds for each predictor, and the weights a text starts with, by gate and predictor.
+
+    An entry has a check value of its context in the upper byte and log odds in the lower.
+    """
 
     code: Code
-    odds: np.ndarray
+    tables: list[np.ndarray]
     weights: np.ndarray
 
-    def log10_probability(self, text: bytes, block: int = 16384) -> tuple[float, np.ndarray]:
-        """log10 of the probability of a text and its end, and the weights after it."""
-        places = decisions(text, self.code)
-        weights, total = self.weights.copy(), 0.0
-        for lo in range(0, len(places[0]), block):
-            x = np.empty((len(places), min(block, len(places[0]) - lo)), dtype="float32")
-            for i, p in enumerate(places):
-                x[i] = self.odds[i].take(p[lo : lo + block])
-            known = np.abs(x[-1])
-            gate = np.array([known == 0, (known > 0) & (known < SURE), known >= SURE], dtype="float32")
-            x *= np.float32(1 / ODDS_STEPS)
-            agreed = (gate * (weights @ x)).sum(axis=0)
+    def log10_probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
+        """log10 of the probability of each text and its end."""
+        found = np.empty(len(texts))
+        order = sorted(range(len(texts)), key=lambda i: len(texts[i]))
+        done = 0
+        for group in grouped(texts[i] for i in order):
+            found[order[done : done + len(group)]] = self.read(group)[0]
+            done += len(group)
+        return found
+
+    def odds(self, hashes: list[np.ndarray], size: np.ndarray, node: np.ndarray) -> Iterator[np.ndarray]:
+        """What each predictor knows of decisions, `size[i]` of them in context i; 0 if it never saw the context."""
+        for table, seen in zip(self.tables, hashes):
+            slot = np.repeat(first_slot(seen, table), size) ^ node
+            yield _VALUES.take(table.take(slot) ^ np.repeat(check_value(seen), size))
+
+    def read(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """log10 of the probability of each text and its end, and each text's weights after it.
+
+        The texts are read side by side, a block of each at a time; none learns from another.
+        """
+        pair, hashes = contexts(texts, spare=1)
+        size, start = self.code.size[pair], self.code.start[pair]
+        length = np.array([len(t) + 2 for t in texts])
+        fill = np.cumsum(length) - 1  # the spare places fill up the last blocks
+        size[fill] = 0
+        steps = np.add.reduceat(size, fill + 1 - length)
+        size[fill], start[fill] = -steps % BLOCK, len(self.code.node) - BLOCK
+        places = self.code.spread(start, size)
+        node, sign = self.code.node.take(places), self.code.sign.take(places).reshape(-1, BLOCK)
+        odds = np.empty((len(sign), len(ORDERS), BLOCK), dtype="float32")
+        for i, found in enumerate(self.odds(hashes, size, node)):
+            odds[:, i] = found.reshape(-1, BLOCK)
+
+        blocks = -(-steps // BLOCK)
+        longest = np.argsort(-blocks, kind="stable")
+        begin = (np.cumsum(blocks) - blocks)[longest]
+        weights = np.repeat(self.weights[None], len(texts), axis=0)
+        total = np.zeros(len(texts))
+        for t in range(blocks.max()):
+            now = begin[: np.count_nonzero(blocks > t)] + t
+            x, went, w = odds[now], sign[now], weights[: len(now)]
+            known = np.abs(x[:, -1])
+            gate = np.stack([known == 0, (known > 0) & (known < SURE), known >= SURE], axis=1).astype("float32")
+            agreed = (gate * (w @ x)).sum(axis=1) * went
             # the probability given to what happened, kept away from 0 and 1
             chance = np.float32(1e-4) + np.float32(1 - 2e-4) / (1 + np.exp(-np.clip(agreed, -30, 30)))
-            total += float(np.log10(chance).sum(dtype="float64"))
-            rate = RATE / np.sqrt(gate.sum(axis=1, keepdims=True) + 1)
-            weights += rate * ((gate * (1 - chance)) @ x.T)
-        return total, weights
+            total[: len(now)] += (np.log10(chance) * np.abs(went)).sum(axis=1, dtype="float64")
+            w += np.float32(RATE) * ((gate * ((1 - chance) * went)[:, None]) @ x.transpose(0, 2, 1))
+        back = np.argsort(longest)
+        return total[back], weights[back]
+
+
+def first_slot(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Where a context's decisions lie in a table: exclusive or with a node's number gives its slot."""
+    return (hashes >> np.uint64(65 - len(table).bit_length())).astype("int64")
 
 
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
@@ -147,27 +224,60 @@ def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(F.explode(words).alias("word")).where("word != ''").groupBy("word").agg(F.count("*").alias("n"))
 
 
-def _count(texts: Iterator[bytes], code: Code) -> Iterator[pd.DataFrame]:
-    """Adds up one partition's decisions: for each piece of a table, the places that occur and how often."""
-    counts = np.zeros((len(ORDERS), TABLE), dtype="uint32")
-    for text in texts:
-        for table, places in zip(counts, decisions(text, code)):
-            np.add.at(table, places, np.uint32(1))
-    for piece, row in enumerate(counts.reshape(-1, PIECE)):
-        used = np.flatnonzero(row).astype("int32")
-        if len(used):
-            yield pd.DataFrame({"piece": [piece], "places": [used.tobytes()], "n": [row[used].tobytes()]})
-
-
-def _merge(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The log odds of one piece of a table, from the counts of all partitions."""
-    total = np.zeros(PIECE)
-    for batch in batches:
-        for places, n in zip(batch["places"], batch["n"]):
-            total[np.frombuffer(places, dtype="int32")] += np.frombuffer(n, dtype="uint32")
-    log = np.log(total.reshape(-1, 2) + 0.4)
-    odds = np.clip(np.rint((log - log[:, ::-1]) * ODDS_STEPS), -127, 127).astype("int8")
-    yield pd.DataFrame({"piece": [key[0]], "odds": [odds.tobytes()]})
+def _sums(keys: np.ndarray, *numbers: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys in order, and the sums of their numbers."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return [keys[first], *(np.add.reduceat(n[order], first, dtype=n.dtype) for n in numbers)]
+
+
+def _count(texts: Iterator[bytes]) -> Iterator[pd.DataFrame]:
+    """How often each symbol follows each context in one partition, by predictor and piece of its table."""
+
+    def passed_on(i: int, keys: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+        cuts = np.searchsorted(keys, np.arange(1, 1 << PIECE_BITS, dtype="uint64") << np.uint64(64 - PIECE_BITS))
+        parts = [(p, k.tobytes(), c.tobytes()) for p, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(n, cuts))) if len(k)]
+        return pd.DataFrame(parts, columns=["piece", "keys", "n"]).assign(predictor=i)[["predictor", "piece", "keys", "n"]]
+
+    held: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in ORDERS]
+    for group in grouped(texts):
+        pair, hashes = contexts(group)
+        for i, seen in enumerate(hashes):
+            keys, n = np.unique((seen >> np.uint64(PAIR_BITS) << np.uint64(PAIR_BITS)) | pair.view("uint64"), return_counts=True)
+            held[i].append((keys, n.astype("uint32")))
+            if sum(len(k) for k, _ in held[i]) > HELD:
+                held[i] = [tuple(_sums(*map(np.concatenate, zip(*held[i]))))]
+                if len(held[i][0][0]) > HELD // 2:
+                    yield passed_on(i, *held[i].pop())
+    for i, counts in enumerate(held):
+        if counts:
+            yield passed_on(i, *_sums(*map(np.concatenate, zip(*counts))))
+
+
+def _merge(keys: np.ndarray, n: np.ndarray, code: Code) -> tuple[np.ndarray, np.ndarray]:
+    """Hash with node, and log odds, of each decision in one piece of a table, the most frequent last."""
+    keys, n = _sums(keys, n.astype("int64"))
+    pair = (keys & np.uint64((1 << PAIR_BITS) - 1)).astype("int64")
+    size = code.size[pair]
+    places = code.spread(code.start[pair], size)
+    # the hash down to its check value, then the node
+    steps = np.repeat(keys >> np.uint64(24) << np.uint64(24), size) | code.node[places].view("uint64")
+    n = np.repeat(n, size)
+    steps, yes, every = _sums(steps, n * (code.sign[places] > 0), n)
+    odds = np.clip(np.rint((np.log(yes + 0.4) - np.log(every - yes + 0.4)) * ODDS_STEPS), -127, 127).astype("int8")
+    order = np.argsort(every, kind="stable")
+    return steps[order], odds[order]
+
+
+def table_of(pieces: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """A table with ROOM slots or more for each decision; where two meet in a slot, the more frequent one has it."""
+    known = sum(len(odds) for _, odds in pieces)
+    table = np.zeros(1 << min(32, max(16, (ROOM * known - 1).bit_length())), dtype="uint16")
+    for steps, odds in pieces:
+        slot = first_slot(steps, table) ^ (steps & np.uint64(0xFF)).astype("int64")
+        table[slot] = check_value(steps) | odds.view("uint8")
+    return table
 
 
 def learn(docs: DataFrame, common: pd.DataFrame, text_col: str = "text", tuning_texts: int = 100) -> Model:
@@ -191,15 +301,20 @@ def learn(docs: DataFrame, common: pd.DataFrame, text_col: str = "text", tuning_
         texts = texts.where(~(fitting & (F.xxhash64("text") <= some[-1]["hash"])))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _count((t for b in batches for t in b["text"]), code)
-
-    pieces = texts.mapInPandas(count, "piece int, places binary, n binary").groupBy("piece")
-    odds = np.zeros((len(ORDERS) * TABLE // PIECE, PIECE), dtype="int8")
-    for row in pieces.applyInPandas(_merge, "piece int, odds binary").collect():
-        odds[row["piece"]] = np.frombuffer(row["odds"], dtype="int8")
-    model = Model(code, odds.reshape(len(ORDERS), TABLE), np.full((GATES, len(ORDERS)), 0.4, dtype="float32"))
+        return _count(t for b in batches for t in b["text"])
+
+    def merge(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [(np.frombuffer(k, dtype="uint64"), np.frombuffer(n, dtype="uint32")) for b in batches for k, n in zip(b["keys"], b["n"])]
+        steps, odds = _merge(*map(np.concatenate, zip(*parts)), code)
+        yield pd.DataFrame({"predictor": [key[0]], "steps": [steps.tobytes()], "odds": [odds.tobytes()]})
+
+    counts = texts.mapInPandas(count, "predictor int, piece int, keys binary, n binary").groupBy("predictor", "piece")
+    pieces: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in ORDERS]
+    for row in counts.applyInPandas(merge, "predictor int, steps binary, odds binary").collect():
+        pieces[row["predictor"]].append((np.frombuffer(row["steps"], dtype="uint64"), np.frombuffer(row["odds"], dtype="int8")))
+    model = Model(code, [table_of(p) for p in pieces], np.full((GATES, len(ORDERS)), 0.4, dtype="float32"))
     for row in some:
-        model = replace(model, weights=model.log10_probability(bytes(row["text"]))[1])
+        model = replace(model, weights=model.read([bytes(row["text"])])[1][0])
     return model
 
 
@@ -227,13 +342,13 @@ def score(
     def read(texts: pd.Series) -> pd.DataFrame:
         model, known = shared.value
         rows = []
-        for text in texts:
+        for text, log10 in zip(texts, model.log10_probabilities(list(texts))):
             tokens = text.lower().split()
             logs = [known.get(t) for t in tokens]
             rare = [xxhash.xxh64_intdigest(t, 42) for t, x in zip(tokens, logs) if x is None]
             found = [x for x in logs if x is not None]
             signed = np.array(rare, dtype="uint64").view("int64")
-            rows.append((model.log10_probability(text)[0], len(text), len(tokens) + 1, len(found), sum(found), signed))
+            rows.append((log10, len(text), len(tokens) + 1, len(found), sum(found), signed))
         return pd.DataFrame(rows, columns=["score", "bytes", "n_tokens", "n_known", "known_sum", "rare"])
 
     rows = stored(
