@@ -265,3 +265,11 @@ def test_counts_passed_on_in_parts_add_up(monkeypatch):
     monkeypatch.setattr(scoring, "GROUP", 500)
     monkeypatch.setattr(scoring, "HELD", 300)
     assert counted() == whole and whole.total() == len(scoring.ORDERS) * sum(len(t) + 1 for t in texts)
+
+
+def test_weights_are_refined_within_a_short_text():
+    words = pd.DataFrame({"word": ["abc", "abd"], "n": [3, 2]})
+    model = model_of(b"abc abd " * 100, scoring.code_for(words))
+    short, long, other = model.log10_probabilities([b"abc abd " * 50, b"abc abd " * 100, b"dab"])
+    assert abs(long - 2 * short) > 0.02 * abs(short)  # with weights that stay, twice the text costs twice as much
+    assert other == pytest.approx(model.log10_probabilities([b"dab"])[0])

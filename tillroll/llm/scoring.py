@@ -44,8 +44,8 @@ HELD = 1 << 22  # counts that a task holds before it passes them on
 ODDS_STEPS = 8  # log odds are kept in eighths
 SURE = 2  # log odds
 GATES = 3  # the longest context is new, unsure or sure
-BLOCK = 16384  # decisions between two refinements of the weights
-RATE = 2e-6
+BLOCK = 256  # decisions between two refinements of the weights, about 75 bytes of text
+RATE = 2e-4
 _ODD = np.uint64(0x9E3779B97F4A7C15)  # multiplying by it scatters 64-bit numbers
 
 # the log odds in a slot's entry, after its check value was compared by exclusive or: none if that left a difference
