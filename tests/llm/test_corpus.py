@@ -226,7 +226,7 @@ def model_of(text: bytes, code) -> scoring.Model:
     pair, hashes = scoring.contexts([text])
     node = code.node[code.spread(code.start[pair], code.size[pair])].view("uint64")
     steps = [np.repeat(h >> np.uint64(24) << np.uint64(24), code.size[pair]) | node for h in hashes]
-    tables = [scoring.table_of([(s, np.full(len(s), 20, dtype="int8"))]) for s in steps]
+    tables = [scoring.table_of(len(s), [(s, np.full(len(s), 20, dtype="int8"))]) for s in steps]
     return scoring.Model(code, tables, np.full((scoring.GATES, len(tables)), 0.5, dtype="float32"))
 
 
@@ -242,11 +242,11 @@ def first_byte_log10(model, byte: bytes) -> float:
 
 def test_tables_grow_and_slots_know_their_context():
     known, others = np.random.default_rng(1).integers(0, 1 << 63, (2, 300_000), dtype="uint64") << np.uint64(1)
-    table = scoring.table_of([(known >> np.uint64(8) << np.uint64(8), np.full(len(known), 20, dtype="int8"))])
-    assert len(table) >= 4 * len(known)
+    table = scoring.table_of(len(known), [(known >> np.uint64(8) << np.uint64(8), np.full(len(known), 20, dtype="int8"))])
+    assert len(table) >= 2 * len(known)
     model = scoring.Model(None, [table], None)
     one, root = np.ones(len(known), dtype="int64"), np.zeros(len(known), dtype="int64")
-    assert np.mean(next(model.odds([known], one, root)) > 0) > 0.85
+    assert np.mean(next(model.odds([known], one, root)) > 0) > 0.75
     assert np.mean(next(model.odds([others], one, root)) != 0) < 0.002
 
 

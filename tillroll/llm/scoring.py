@@ -36,8 +36,9 @@ from tillroll.llm.tables import stored
 
 ORDERS = (2, 4, 6)  # how many of the last bytes each predictor knows
 END = 256  # the symbol after the last byte, and before the first
-ROOM = 4  # slots of a table for each decision it knows, at least
+ROOM = 2  # slots of a table for each decision it knows, at least
 PIECE_BITS = 8  # a table is added up in so many parts, by the first bits of the context's hash
+PART = 256 << PIECE_BITS  # slots come in so many, for each piece to have whole groups of 256, one for each node
 PAIR_BITS = 17  # a symbol and the one before it
 GROUP = 1 << 16  # bytes of text that are read together
 HELD = 1 << 22  # counts that a task holds before it passes them on
@@ -215,7 +216,7 @@ class Model:
 
 def first_slot(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Where a context's decisions lie in a table: exclusive or with a node's number gives its slot."""
-    return (hashes >> np.uint64(65 - len(table).bit_length())).astype("int64")
+    return ((hashes >> np.uint64(32)) * np.uint64(len(table)) >> np.uint64(32)).astype("int64")
 
 
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
@@ -270,10 +271,9 @@ def _merge(keys: np.ndarray, n: np.ndarray, code: Code) -> tuple[np.ndarray, np.
     return steps[order], odds[order]
 
 
-def table_of(pieces: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """A table with ROOM slots or more for each decision; where two meet in a slot, the more frequent one has it."""
-    known = sum(len(odds) for _, odds in pieces)
-    table = np.zeros(1 << min(32, max(16, (ROOM * known - 1).bit_length())), dtype="uint16")
+def table_of(known: int, pieces: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """A table with ROOM slots for each of `known` decisions; where two meet in a slot, the more frequent one has it."""
+    table = np.zeros(max(1, -(-ROOM * known // PART)) * PART, dtype="uint16")
     for steps, odds in pieces:
         slot = first_slot(steps, table) ^ (steps & np.uint64(0xFF)).astype("int64")
         table[slot] = check_value(steps) | odds.view("uint8")
@@ -306,13 +306,18 @@ def learn(docs: DataFrame, common: pd.DataFrame, text_col: str = "text", tuning_
     def merge(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [(np.frombuffer(k, dtype="uint64"), np.frombuffer(n, dtype="uint32")) for b in batches for k, n in zip(b["keys"], b["n"])]
         steps, odds = _merge(*map(np.concatenate, zip(*parts)), code)
-        yield pd.DataFrame({"predictor": [key[0]], "steps": [steps.tobytes()], "odds": [odds.tobytes()]})
+        yield pd.DataFrame({"predictor": [key[0]], "known": [len(odds)], "steps": [steps.tobytes()], "odds": [odds.tobytes()]})
 
     counts = texts.mapInPandas(count, "predictor int, piece int, keys binary, n binary").groupBy("predictor", "piece")
-    pieces: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in ORDERS]
-    for row in counts.applyInPandas(merge, "predictor int, steps binary, odds binary").collect():
-        pieces[row["predictor"]].append((np.frombuffer(row["steps"], dtype="uint64"), np.frombuffer(row["odds"], dtype="int8")))
-    model = Model(code, [table_of(p) for p in pieces], np.full((GATES, len(ORDERS)), 0.4, dtype="float32"))
+    merged = stored(counts.applyInPandas(merge, "predictor int, known long, steps binary, odds binary"), "scoring")
+    known = {r["predictor"]: r["known"] for r in merged.groupBy("predictor").agg(F.sum("known").alias("known")).collect()}
+
+    def pieces(i: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for row in merged.where(F.col("predictor") == i).select("steps", "odds").toLocalIterator():
+            yield np.frombuffer(row["steps"], dtype="uint64"), np.frombuffer(row["odds"], dtype="int8")
+
+    tables = [table_of(known.get(i, 0), pieces(i)) for i in range(len(ORDERS))]
+    model = Model(code, tables, np.full((GATES, len(ORDERS)), 0.4, dtype="float32"))
     for row in some:
         model = replace(model, weights=model.read([bytes(row["text"])])[1][0])
     return model
@@ -337,6 +342,7 @@ def score(
     model = learn(training, common, text_col)
     known = {w.encode(): float(v) for w, v in zip(common["word"], np.log10(common["n"].to_numpy("float64") + 1))}
     shared = docs.sparkSession.sparkContext.broadcast((model, known))
+    del model, known, common
 
     @F.pandas_udf("score double, bytes long, n_tokens long, n_known long, known_sum double, rare array<long>")
     def read(texts: pd.Series) -> pd.DataFrame:
