@@ -273,3 +273,18 @@ def test_weights_are_refined_within_a_short_text():
     short, long, other = model.log10_probabilities([b"abc abd " * 50, b"abc abd " * 100, b"dab"])
     assert abs(long - 2 * short) > 0.02 * abs(short)  # with weights that stay, twice the text costs twice as much
     assert other == pytest.approx(model.log10_probabilities([b"dab"])[0])
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content has-sidebar'><p>Story</p></div>",
+        "<article class='post category-social'><p>Story</p></article>",
+        "<article class='comment'><p>Story</p></article>",
+        "<div class='widget'><article><p>Story</p><div class='comments'><article>me too</article></div></article></div>",
+        "<article><p>Story</p></article><div id='comments'><article>me too</article></div>",
+        "<p>Story</p><div class='cookie-banner big'>We use cookies</div>",
+    ],
+)
+def test_names_do_not_cost_a_page_its_article(page):
+    assert [text for text, _, _ in html.page_blocks(page, None)[0]] == ["Story"]
