@@ -93,3 +93,19 @@ def test_stream_matches_batch_build(spark, scratch):
     revenue = views.daily_revenue(tables).orderBy("invoice_day").collect()
     assert [r["invoice_day"] for r in revenue] == [dt.date(2011, 6, 1), dt.date(2011, 6, 2), dt.date(2011, 6, 3)]
     assert tables.invoice_items.agg(F.min("item_id"), F.max("item_id")).first()[0] == 1
+
+
+def test_a_file_that_lands_in_parts_is_ingested_whole(spark, scratch):
+    landing, state = scratch + "/landing", scratch + "/state"
+    lines = _rows("e1.csv", CUT1, FILE1)
+    # both parts have a line of invoice 600001, and the third delivery repeats lines of both
+    for name, part in (("a", lines[:1]), ("b", lines[1:]), ("c", lines[:3])):
+        _land(spark, f"{landing}/{name}", part)
+        start_export_stream(spark, landing, state).awaitTermination()
+    stg = to_staging(spark.createDataFrame(lines, S.EXPORT))
+    expected, got = N.build_database(stg), current_database(spark, state)
+    for name in ("customers", "products", "invoices", "invoice_items"):
+        _same(getattr(got, name), getattr(expected, name))
+    _same(views.file_profile(spark, state), P.file_quality_profile(stg))
+    _same(views.late_lines(spark, state), P.file_figures(stg).select(*P.LATE_COLUMNS))
+    _same(views.quarantine(spark, state), line_violations(stg))
