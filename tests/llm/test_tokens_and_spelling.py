@@ -1,6 +1,5 @@
 """Tokens, moved middles and spelling variants on small made-up rows, against libraries and brute force."""
 
-import base64
 import hashlib
 import os
 import random
@@ -28,8 +27,7 @@ def ranks() -> bytes:
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=bpe.ranks_in(ranks), special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +62,7 @@ def test_token_ids_match_library(docs, rows, empty, ranks, library):
 
 
 def test_appends_and_edits_match_new_encoding(ranks):
-    vocabulary = bpe._codec(ranks).vocabulary
+    vocabulary = bpe.Vocabulary(bpe.ranks_in(ranks))
     rng = random.Random(2)
     for _ in range(40):
         word = bytes(rng.choices(b"abehinorst ", k=400))

@@ -14,7 +14,6 @@ value, four bytes a token.
 from __future__ import annotations
 
 import base64
-from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -50,7 +49,7 @@ PIECES = _pieces(r"\p{L}", r"\p{N}")
 PIECES_WITH_NEWER = _pieces(rf"[\p{{L}}--[{NEWER_LETTERS}]]", rf"[\p{{N}}--[{NEWER_DIGITS}]]")
 FIRST_NEWER = "\u0558"
 
-REMEMBERED_PIECES = 1 << 19
+REMEMBERED_PIECES = 1 << 17
 LONGEST_REMEMBERED = 64
 
 
@@ -109,7 +108,7 @@ class Prefixes:
     def __init__(self, vocabulary: Vocabulary, piece: bytes = b""):
         self.vocabulary = vocabulary
         self.chars = ""  # one character a byte
-        self.last = array("q")
+        self.last: list[int] = []
         self.append(piece)
 
     def append(self, more: bytes) -> None:
@@ -157,41 +156,55 @@ class Prefixes:
 
 
 class _Pieces(dict):
-    """The ids of each piece as bytes; pieces met before are looked up, very long ones are not kept."""
+    """The ids of each piece as bytes, looked up for pieces met before.
+
+    When the table is full, it becomes the older one and a new one starts; what
+    is not used until that is full too is forgotten.  Very long pieces are not kept.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = b"".join([token.to_bytes(4, "little") for token in Prefixes(self.vocabulary, piece.encode()).tokens()])
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = b"".join([token.to_bytes(4, "little") for token in Prefixes(self.vocabulary, piece.encode()).tokens()])
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
 
 
-class Codec:
-    """Turns texts into token ids and back."""
+class Encoder:
+    """Turns texts into token ids."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.vocabulary = Vocabulary(ranks)
-        self.pieces = _Pieces(self.vocabulary)
+        self.pieces = _Pieces(Vocabulary(ranks))
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
         split = PIECES if text.isascii() or max(text) < FIRST_NEWER else PIECES_WITH_NEWER
         return b"".join([self.pieces[found[0]] for found in split.finditer(text)])
 
-    def decode(self, ids: bytes | None) -> bytes:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+def ranks_in(rank_file: bytes) -> dict[bytes, int]:
+    """The tokens of a .tiktoken file, whose lines hold a token in base64 and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
+# made once per worker process
+@lru_cache(maxsize=1)
+def _encoder(rank_file: bytes) -> Encoder:
+    return Encoder(ranks_in(rank_file))
 
 
-@lru_cache(maxsize=2)
-def _codec(rank_file: bytes) -> Codec:
-    """Made once per worker; the file's lines hold a token in base64 and its rank."""
-    return Codec({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())})
+@lru_cache(maxsize=1)
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks_in(rank_file).items()}
 
 
 def encoder(rank_file: bytes) -> Callable[[Column | str], Column]:
@@ -203,7 +216,7 @@ def encoder(rank_file: bytes) -> Callable[[Column | str], Column]:
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(_codec(rank_file).encode)
+        return texts.map(_encoder(rank_file).encode)
 
     return encode.asNondeterministic()  # so that Spark does not encode again for each use of the ids
 
@@ -213,6 +226,7 @@ def decoder(rank_file: bytes) -> Callable[[Column | str], Column]:
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(_codec(rank_file).decode)
+        tokens = _tokens(rank_file)
+        return ids.map(lambda value: b"".join(map(tokens.__getitem__, np.frombuffer(value or b"", "<u4").tolist())))
 
     return decode
