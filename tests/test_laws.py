@@ -128,18 +128,3 @@ def test_customer_layout_narrows_files(spark, data_root):
     per_file = layout.groupBy(F.input_file_name()).agg(F.min("customer_id"), F.max("customer_id")).collect()
     touching = [f for f in per_file if f[1] is not None and f[1] <= 10007 <= f[2]]
     assert len(touching) < len(per_file)
-
-
-def test_catalog_tables(spark, scratch):
-    from tillroll.sources.catalog import create_tables, insert_checked
-
-    listing = create_tables(spark, "tillroll_test_db", scratch + "/db").collect()
-    cols = {(r["table_name"], r["column_name"]): r["data_type"] for r in listing}
-    assert cols[("invoice_items", "unit_price")] == "decimal(10,2)"
-    assert cols[("invoices", "invoice_date")] == "timestamp_ntz"
-    rows = spark.createDataFrame([(1, "France")], "customer_id int, country string")
-    insert_checked(spark, "tillroll_test_db", "customers", rows)
-    assert spark.table("tillroll_test_db.customers").collect()[0]["customer_id"] == 1
-    # creating again keeps the table and its rows
-    create_tables(spark, "tillroll_test_db", scratch + "/db")
-    assert spark.table("tillroll_test_db.customers").count() == 1

@@ -29,12 +29,8 @@ def _fold_if_text(df: DataFrame, c: str) -> F.Column:
     return fold_key(c) if dtype == "string" else F.col(c)
 
 
-def check_columns(df: DataFrame, spec: S.TableSpec) -> DataFrame:
-    """Rows with a missing required value or text longer than declared.
-
-    One scan of the table: every rule yields an optional struct, the
-    non-null ones are exploded into (table, key, column, rule) rows.
-    """
+def column_checks(spec: S.TableSpec) -> list[F.Column]:
+    """For each declared column rule, a (column, rule) pair where a row breaks it, else NULL."""
     checks = []
     for rule in spec.columns:
         if rule.required:
@@ -48,7 +44,16 @@ def check_columns(df: DataFrame, spec: S.TableSpec) -> DataFrame:
                     F.struct(F.lit(rule.name).alias("c"), F.lit("too_long").alias("r")),
                 )
             )
-    found = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return checks
+
+
+def check_columns(df: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """Rows with a missing required value or text longer than declared.
+
+    One scan of the table: every rule yields an optional struct, the
+    non-null ones are exploded into (table, key, column, rule) rows.
+    """
+    found = F.filter(F.array(*column_checks(spec)), lambda x: x.isNotNull())
     return (
         df.select(_key_text(df, spec.key).alias("key_value"), F.explode(found).alias("v"))
         .select(

@@ -37,17 +37,8 @@ ITEM_KEY = ["invoice_no", "stock_code", "quantity", "unit_price"]
 TYPED_MARK = "fcountry"
 
 
-def typed_lines(stg: DataFrame) -> DataFrame:
-    """Every staging line parsed and folded once.
-
-    All four tables are aggregations of these columns, so the regular
-    expressions, casts and folding run once per line instead of once per
-    table; written out, the typed lines are a compact columnar input from
-    which each table reads only its own columns.
-    """
-    if TYPED_MARK in stg.columns:
-        return stg
-    return stg.select(
+def typed_columns() -> list[str | F.Column]:
+    return [
         "source_file",
         "line_no",
         fold_key("invoice").alias("invoice_no"),
@@ -61,7 +52,20 @@ def typed_lines(stg: DataFrame) -> DataFrame:
         parse_customer_id("customer_id").alias("customer_id"),
         fold_text("country").alias(TYPED_MARK),
         F.rtrim("country").alias("country_spelling"),
-    )
+    ]
+
+
+def typed_lines(stg: DataFrame) -> DataFrame:
+    """Every staging line parsed and folded once.
+
+    All four tables are aggregations of these columns, so the regular
+    expressions, casts and folding run once per line instead of once per
+    table; written out, the typed lines are a compact columnar input from
+    which each table reads only its own columns.
+    """
+    if TYPED_MARK in stg.columns:
+        return stg
+    return stg.select(*typed_columns())
 
 
 # ---------------------------------------------------------------- customers

@@ -8,7 +8,7 @@ line numbers are real lines and are all kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
@@ -40,50 +40,43 @@ def shared_staging(export: DataFrame, columns) -> DataFrame:
     return export.select(*cols).distinct()
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw comma-separated export files with the declared eight-column schema.
-
-    A header line is skipped and columns bind by position.  Doubled quotes
-    inside a quoted field are one quote.  An empty field stays the empty
-    string; only the literal \\N marks NULL.  (Spark's CSV reader returns
-    NULL for an empty field, so NULL becomes '' first and \\N becomes NULL
-    after.)
-
-    Each line gets the name of its file and its data line number, so copies
-    of one file collapse in staging.  Lines are numbered within each file
-    split (a window bounded by the split size), and each split is shifted by
-    the lines of the earlier splits of its file, ordered by their byte
-    offset; the offsets are one row per split.  A large file is therefore
-    numbered by many tasks, never by one.
-    """
-    from pyspark.sql import Window
+def read_csv_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The records of comma-separated export files: eight text columns and the file each came from.
 
+    A header line is skipped and columns bind by position.  Quoted fields may hold
+    commas, line breaks and quotes, which are doubled; so a record can only be
+    found from the start of its file, and each file is read by one task.  An
+    empty field stays the empty string; only the literal \\N marks NULL.  (Spark's
+    CSV reader returns NULL for an empty field, so NULL becomes '' first and \\N
+    becomes NULL after.)
+    """
     raw = (
         spark.read.schema(S.EXPORT_CSV)
         .option("header", True)
+        .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .csv(path)
-        .select(
-            *S.EXPORT_TEXT_COLUMNS,
-            F.col("_metadata.file_name").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
+        .csv(paths)
     )
     text = [
         F.when(F.col(c).isNull(), F.lit("")).when(F.col(c) == "\\N", F.lit(None)).otherwise(F.col(c)).alias(c)
         for c in S.EXPORT_TEXT_COLUMNS
     ]
-    in_split = F.row_number().over(Window.partitionBy("source_file", "_split").orderBy("_pos"))
-    numbered = raw.select(*text, "source_file", "_split", in_split.alias("_n"))
-    splits = numbered.groupBy("source_file", "_split").agg(F.count(F.lit(1)).alias("_lines"))
-    before = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("source_file", "_split", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_off"))
-    return numbered.join(offsets, ["source_file", "_split"]).select(
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return raw.select(name.alias("source_file"), *text)
+
+
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Export files as staging takes them: each record with its file and its number there, from 1.
+
+    So copies of one file collapse in staging.
+    """
+    records = read_csv_records(spark, path).withColumn("_at", F.monotonically_increasing_id())
+    in_file = F.row_number().over(Window.partitionBy("source_file").orderBy("_at"))
+    return records.select(
         *S.EXPORT_TEXT_COLUMNS,
         "source_file",
-        (F.col("_off") + F.col("_n")).cast("bigint").alias("line_no"),
+        in_file.cast("bigint").alias("line_no"),
         F.lit(None).cast("timestamp_ntz").alias("received_at"),
     )
