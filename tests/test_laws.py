@@ -3,13 +3,16 @@ reruns and layouts."""
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll import schema as S
 from tillroll.functions.text import fold_key, fold_text, parse_customer_id, parse_datetime
 from tillroll.operators import estimates as X
 from tillroll.operators import normalize as N
+from tillroll.operators import profiling
 from tillroll.operators.analytics import invoice_totals
 from tillroll.operators.layout import in_range_on_month_layout
 from tillroll.plans import layouts
@@ -76,13 +79,12 @@ def test_frequent_products_bounds(staging):
     assert all(abs(got[code] - exact[code]) <= 0.001 * n for code in got)
 
 
-def test_frequent_products_with_tiny_summaries(staging):
-    """With few counters the summaries prune often; bounds still hold."""
+def test_frequent_products_with_few_counters(staging):
+    """With few counters the summaries prune often; their own bound still holds."""
     n = staging.count()
-    k = 300
     exact = {r[0]: r[1] for r in staging.groupBy(fold_key("stock_code")).count().collect() if r[0] is not None}
-    got = {r[0]: r[1] for r in X.approx_frequent_products(staging.repartition(5), k=k).collect()}
-    assert all(0 <= exact[c] - got[c] <= n / (k + 1) for c in got)
+    got = {r[0]: r[1] for r in X.approx_frequent_products(staging.repartition(5), counters=300).collect()}
+    assert got and all(abs(exact[c] - got[c]) <= 3.5 / 300 * n for c in got)
 
 
 def test_quantiles_rank_error(spark, data_root):
@@ -128,3 +130,32 @@ def test_customer_layout_narrows_files(spark, data_root):
     per_file = layout.groupBy(F.input_file_name()).agg(F.min("customer_id"), F.max("customer_id")).collect()
     touching = [f for f in per_file if f[1] is not None and f[1] <= 10007 <= f[2]]
     assert len(touching) < len(per_file)
+
+
+def test_lookups_read_through_the_layouts(spark, data_root, scratch, capsys):
+    def explained(df) -> str:
+        df.explain("formatted")
+        return capsys.readouterr().out
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    invoices = read_table(spark, data_dir, "invoices")
+    layouts.write_month_layout(spark, invoices, scratch + "/months")
+    january = layouts.invoices_in_range(spark, data_dir, scratch + "/months")
+    assert re.search(r"PartitionFilters: .*invoice_month#\d+ = 2010-01", explained(january))
+    assert january.count() == layouts.invoices_in_range(spark, data_dir).count() > 0
+    layouts.write_customer_layout(spark, invoices, scratch + "/customers")
+    found = layouts.customer_invoice_lookup(spark, data_dir, scratch + "/customers")
+    assert "EqualTo(customer_id,10007)" in explained(found)
+    assert found.count() == layouts.customer_invoice_lookup(spark, data_dir).count()
+
+
+def test_accents_of_all_kinds_are_ignored(spark):
+    words = [("cafe",), ("CAFÉ ",), ("cafe\u0301",), ("cafế",), ("café",)]
+    df = spark.createDataFrame(words, "w string")
+    assert [r[0] for r in df.select(fold_text("w")).distinct().collect()] == ["CAFE"]
+
+
+def test_figures_of_an_empty_export_are_zero(spark):
+    empty = spark.createDataFrame([], S.EXPORT)
+    for report in (profiling.missing_values, profiling.cancelled_rows, profiling.invalid_amounts):
+        assert set(report(empty).first()) == {0}

@@ -16,23 +16,17 @@ from pyspark.sql import functions as F
 
 
 def _accent_table() -> tuple[str, str]:
-    """Latin letters U+00C0..U+017F whose canonical decomposition is an ASCII
-    letter followed only by combining marks, paired with that ASCII letter
-    (e.g. 'É' -> 'E').  Derived by rule rather than listed by hand."""
+    """Letters that decompose into a base letter and accents, then the accents
+    themselves; and the base letters (e.g. 'É' -> 'E').  Derived by rule rather
+    than listed by hand.  An accent has no counterpart, so it is dropped."""
+    accents = [chr(code) for code in range(0x300, 0x370)]
     src, dst = [], []
-    for code in range(0xC0, 0x180):
-        ch = chr(code)
-        parts = unicodedata.normalize("NFD", ch)
-        base, marks = parts[0], parts[1:]
-        if (
-            len(parts) > 1
-            and base.isascii()
-            and base.isalpha()
-            and all(unicodedata.combining(m) for m in marks)
-        ):
-            src.append(ch)
+    for code in range(0xC0, 0x2000):
+        base, *marks = unicodedata.normalize("NFD", chr(code))
+        if marks and all(m in accents for m in marks):
+            src.append(chr(code))
             dst.append(base)
-    return "".join(src), "".join(dst)
+    return "".join(src + accents), "".join(dst)
 
 
 ACCENTED, UNACCENTED = _accent_table()

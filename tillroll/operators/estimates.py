@@ -7,17 +7,13 @@
   partial before the exchange and a group's memory stays bounded;
 * quantiles use Spark's approximate percentile, which returns values of the
   column with a rank error of at most 1/accuracy of the row count;
-* frequent products use mergeable Misra-Gries summaries: each partition
-  keeps at most k counters (a pandas summary per Arrow batch), the
-  partitions' counters are summed by a Spark aggregation, and every
-  estimate undercounts by at most N/(k+1) lines and never overcounts.
+* frequent products use Spark's approximate top-k, whose summaries merge
+  across partitions; with c counters an estimate is off by at most about
+  3.5/c of all lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,45 +54,22 @@ def approx_invoice_value_quantiles(db: Database, accuracy: int = 10000) -> DataF
     )
 
 
-SUMMARY_SCHEMA = "stock_code string, est long, lines long"
-
-
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        lines = 0
-        for b in batches:
-            lines += len(b)
-            counts = b["stock_code"].dropna().value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"stock_code": counters.index.astype(object), "est": counters.values, "lines": 0})
-        total = pd.DataFrame({"stock_code": [None], "est": [0], "lines": [lines]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
-
 def approx_frequent_products(
-    stg: DataFrame, support: float = 0.01, floor: float = 0.005, k: int = 1999
+    stg: DataFrame, support: float = 0.01, floor: float = 0.005, counters: int = 10_000
 ) -> DataFrame:
     """Codes on at least `support` of the lines; none below `floor`.
 
-    With k counters the undercount is at most N/(k+1), so reporting
-    estimates of at least (support + floor)/2 of N keeps every code above
-    `support` (when N/(k+1) is below half the gap) and no code below
-    `floor` (estimates never exceed the truth).
+    Reports the codes whose estimate is above the middle of both.  An estimate
+    is off by less than half the gap, so no code ends up on the wrong side.
     """
-    codes = stg.select(fold_key("stock_code").alias("stock_code"))
-    summaries = codes.mapInPandas(_misra_gries(k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("stock_code").agg(F.sum("est").alias("est"), F.sum("lines").alias("lines"))
-    total = merged.agg(F.sum("lines")).scalar()
     threshold = (support + floor) / 2
-    return (
-        merged.where(F.col("stock_code").isNotNull())
-        .where(F.col("est") >= total * F.lit(threshold))
-        .select("stock_code", F.col("est").cast("bigint").alias("est_lines"))
+    codes = stg.select(fold_key("stock_code").alias("stock_code"))
+    # more codes than this cannot reach the floor
+    most = int(1 / floor) + 1
+    top = codes.agg(
+        F.expr(f"approx_top_k(stock_code, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("lines")
+    )
+    found = top.select("lines", F.inline("top").alias("stock_code", "est_lines"))
+    return found.where(F.col("stock_code").isNotNull() & (F.col("est_lines") >= threshold * F.col("lines"))).select(
+        "stock_code", "est_lines"
     )

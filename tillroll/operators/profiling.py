@@ -32,9 +32,7 @@ DUPLICATE_COLUMNS = (
 
 
 def _count_if(cond) -> F.Column:
-    # SUM over CASE rather than count_if: on empty input the figure is NULL,
-    # which tells an empty load apart from a clean one.
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+    return F.count_if(cond).cast("bigint")
 
 
 def staging_row_count(stg: DataFrame) -> DataFrame:
@@ -89,7 +87,7 @@ def date_range(stg: DataFrame) -> DataFrame:
 def _variant_counts(stg: DataFrame) -> DataFrame:
     return (
         stg.select(
-            fold_key("stock_code").alias("stock_code"),
+            fold_text("stock_code").alias("stock_code"),
             fold_text("description").alias("fdesc"),
         )
         .groupBy("stock_code")

@@ -121,11 +121,6 @@ def export_lines_for_stored_invoices(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def customer_invoice_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-cancelled invoices of the wholesale customer 10007."""
-    return A.customer_invoice_lookup(read_table(spark, data_dir, "invoices"), 10007, False)
-
-
 def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold and taken back per product."""
     return A.product_return_rate(read_database(spark, data_dir))
