@@ -238,6 +238,45 @@ def assign_item_ids(items: DataFrame, start: int = 1, buckets: int = 4096) -> Da
     )
 
 
+def trace_lines(stg: DataFrame, invoice_prefix: str = "A") -> DataFrame:
+    """What became of every staging line: source_file, line_no, outcome, item_file, item_line.
+
+    `untyped` lines make no invoice item, as their quantity or price does not
+    convert; `bad_debt` lines make one that the purge removes; `repeated` lines
+    make the same one as an earlier line; all others are `item`.  The last two
+    name the first line that makes their item.
+    """
+    first = F.struct("received_at", "source_file", "line_no")
+    # a code can be missing, and missing codes are equal
+    code = F.concat(F.lit("="), F.col("stock_code"))
+    lines = stg.select(*typed_columns(), "received_at").select(
+        "invoice_no",
+        F.coalesce(code, F.lit("")).alias("stock_code"),
+        "quantity",
+        "unit_price",
+        "invoice_date",
+        first.alias("line"),
+    )
+    written_off = lines.where(F.col("invoice_no").startswith(invoice_prefix) & F.col("invoice_date").isNotNull())
+    doomed = written_off.select("invoice_no").distinct().withColumn("doomed", F.lit(True))
+    firsts = lines.groupBy(*ITEM_KEY).agg(F.min("line").alias("first"))
+    traced = lines.join(firsts, ITEM_KEY, "left").join(doomed, "invoice_no", "left")
+    outcome = (
+        F.when(F.col("quantity").isNull() | F.col("unit_price").isNull(), "untyped")
+        .when(F.col("doomed"), "bad_debt")
+        .when(F.col("line") > F.col("first"), "repeated")
+        .otherwise("item")
+    )
+    makes_item = F.col("outcome").isin("item", "repeated")
+    return traced.withColumn("outcome", outcome).select(
+        "line.source_file",
+        "line.line_no",
+        "outcome",
+        F.when(makes_item, F.col("first.source_file")).alias("item_file"),
+        F.when(makes_item, F.col("first.line_no")).alias("item_line"),
+    )
+
+
 # ---------------------------------------------------------------- retyping
 def retype_staging_columns(stg: DataFrame) -> DataFrame:
     """Staging with its target types; values that do not convert become NULL."""

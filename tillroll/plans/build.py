@@ -73,6 +73,11 @@ def _shared(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_staging(read_export(spark, data_dir), S.EXPORT_TEXT_COLUMNS)
 
 
+def trace_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staging line with the invoice item it became, or why it became none."""
+    return N.trace_lines(staging(spark, data_dir))
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the four built tables before the purge."""
     return N.table_row_counts(N.build_database(_shared(spark, data_dir)))

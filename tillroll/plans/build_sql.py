@@ -74,6 +74,25 @@ BUILD_PRODUCTS_SQL = f"{_ALL} SELECT stock_code, description FROM products_b"
 BUILD_INVOICES_SQL = f"{_ALL} SELECT invoice_no, invoice_date, customer_id, is_cancelled FROM invoices_b"
 BUILD_INVOICE_ITEMS_SQL = f"{_ALL} SELECT invoice_no, stock_code, quantity, unit_price FROM items_b"
 
+TRACE_EXPORT_LINES_SQL = f"""{_ALL},
+  made AS (
+    SELECT source_file, line_no, received_at, upper(rtrim(invoice)) AS invoice_no, upper(rtrim(stock_code)) AS code,
+           {quantity('quantity')} AS q, {price('price')} AS p
+    FROM stg
+  ),
+  judged AS (
+    SELECT *, CASE WHEN q IS NULL OR p IS NULL THEN 'untyped'
+                   WHEN invoice_no LIKE 'A%' AND invoice_no IN (SELECT invoice_no FROM invoices_b) THEN 'bad_debt'
+              END AS left_out,
+           first_value(source_file) OVER w AS f, first_value(line_no) OVER w AS l
+    FROM made WINDOW w AS (PARTITION BY invoice_no, code, q, p ORDER BY received_at, source_file, line_no)
+  )
+SELECT source_file, line_no,
+       coalesce(left_out, CASE WHEN source_file = f AND line_no = l THEN 'item' ELSE 'repeated' END) AS outcome,
+       CASE WHEN left_out IS NULL THEN f END AS item_file, CASE WHEN left_out IS NULL THEN l END AS item_line
+FROM judged
+"""
+
 RETYPE_STAGING_COLUMNS_SQL = f"""
 WITH {STAGING_CTE}
 SELECT source_file, line_no, upper(rtrim(invoice)) AS invoice, upper(rtrim(stock_code)) AS stock_code,
