@@ -136,6 +136,28 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.mix(empty).count() == mixing.training_order(empty).count() == 0
 
 
+def test_training_order_survives_files(spark, docs, tmp_path):
+    mixing.training_order(docs).repartition(5).write.parquet(str(tmp_path / "mix"))
+    back = spark.read.parquet(str(tmp_path / "mix")).orderBy("position", "doc_id")
+    assert back.columns == [*docs.columns, "position"]
+    want = sorted((p, r.doc_id) for r in mixing.mix(docs).collect() for p in r.positions)
+    assert [(r.position, r.doc_id) for r in back.collect()] == want
+
+
+def test_long_texts_are_scored_in_parts(monkeypatch):
+    """Split wherever it may be, a text keeps its decisions; only the weights change at other moments."""
+    text = " ".join(texts(40)).encode()
+    code = scoring.code_for(pd.DataFrame({"word": ["alpha", "beta"], "n": [5, 3]}))
+    tables = [np.zeros(scoring.PART, dtype="uint16") for _ in scoring.ORDERS]
+    model = scoring.Model(code, tables, np.full((scoring.GATES, len(scoring.ORDERS)), 0.4, dtype="float32"))
+    whole = model.log10_probabilities([text, b"", text[:50]])
+    counted = pd.concat(scoring._count(iter([text, b"short"])))
+    monkeypatch.setattr(scoring, "GROUP", 100)
+    assert model.log10_probabilities([text, b"", text[:50]]) == pytest.approx(whole)
+    apart = pd.concat(scoring._count(iter([text, b"short"])))
+    pd.testing.assert_frame_equal(apart, counted)
+
+
 def test_quality_separates_held_out_rows(spark, empty):
     rng = random.Random(2)
     good = [" ".join(rng.choice(texts(5)[0:5]) for _ in range(3)) + "." for _ in range(80)]

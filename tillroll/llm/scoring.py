@@ -137,17 +137,27 @@ def check_value(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(16)).astype("uint16") & np.uint16(0xFF00)
 
 
-def grouped(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
-    """The texts in groups of about GROUP bytes."""
+def parts(text: bytes) -> Iterator[tuple[bytes, int, bool]]:
+    """A long text in parts of GROUP bytes: each with the bytes before it that predictors look at, their number, and whether the text ends there."""
+    for at in range(0, len(text), GROUP):
+        known = min(at, max(ORDERS))
+        yield text[at - known : at + GROUP], known, at + GROUP >= len(text)
+
+
+def readings(texts: Iterable[bytes]) -> Iterator[tuple[list[bytes], int, bool]]:
+    """Short texts in groups of about GROUP bytes, and long ones in parts, with what `parts` tells about them."""
     group, size = [], 0
     for text in texts:
+        if len(text) > GROUP:
+            yield from (([part], known, ends) for part, known, ends in parts(text))
+            continue
         group.append(text)
         size += len(text) + max(ORDERS)
         if size >= GROUP:
-            yield group
+            yield group, 0, True
             group, size = [], 0
     if group:
-        yield group
+        yield group, 0, True
 
 
 @dataclass(frozen=True)
@@ -164,9 +174,16 @@ class Model:
     def log10_probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """log10 of the probability of each text and its end."""
         found = np.empty(len(texts))
-        order = sorted(range(len(texts)), key=lambda i: len(texts[i]))
+        for i, text in enumerate(texts):
+            if len(text) > GROUP:
+                found[i], model = 0, self
+                for part, known, ends in parts(text):
+                    total, weights = model.read([part], known, ends)
+                    found[i] += total[0]
+                    model = replace(self, weights=weights[0])
+        order = sorted((i for i in range(len(texts)) if len(texts[i]) <= GROUP), key=lambda i: len(texts[i]))
         done = 0
-        for group in grouped(texts[i] for i in order):
+        for group, _, _ in readings(texts[i] for i in order):
             found[order[done : done + len(group)]] = self.read(group)[0]
             done += len(group)
         return found
@@ -177,16 +194,21 @@ class Model:
             slot = np.repeat(first_slot(seen, table), size) ^ node
             yield _VALUES.take(table.take(slot) ^ np.repeat(check_value(seen), size))
 
-    def read(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def read(self, texts: Sequence[bytes], known: int = 0, ends: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """log10 of the probability of each text and its end, and each text's weights after it.
 
-        The texts are read side by side, a block of each at a time; none learns from another.
+        The texts are read side by side, a block of each at a time; none learns from
+        another.  For a part of a longer text, `known` bytes at its start are only
+        looked back at, and `ends` says whether the text's end comes after it.
         """
         pair, hashes = contexts(texts, spare=1)
+        pair, hashes = pair[known:], [h[known:] for h in hashes]
         size, start = self.code.size[pair], self.code.start[pair]
-        length = np.array([len(t) + 2 for t in texts])
+        length = np.array([len(t) + 2 - known for t in texts])
         fill = np.cumsum(length) - 1  # the spare places fill up the last blocks
         size[fill] = 0
+        if not ends:
+            size[fill - 1] = 0
         steps = np.add.reduceat(size, fill + 1 - length)
         size[fill], start[fill] = -steps % BLOCK, len(self.code.node) - BLOCK
         places = self.code.spread(start, size)
@@ -242,9 +264,11 @@ def _count(texts: Iterator[bytes]) -> Iterator[pd.DataFrame]:
         return pd.DataFrame(parts, columns=["piece", "keys", "n"]).assign(predictor=i)[["predictor", "piece", "keys", "n"]]
 
     held: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in ORDERS]
-    for group in grouped(texts):
+    for group, known, ends in readings(texts):
         pair, hashes = contexts(group)
-        for i, seen in enumerate(hashes):
+        use = slice(known, None if ends else -1)
+        pair = pair[use]
+        for i, seen in enumerate(h[use] for h in hashes):
             keys, n = np.unique((seen >> np.uint64(PAIR_BITS) << np.uint64(PAIR_BITS)) | pair.view("uint64"), return_counts=True)
             held[i].append((keys, n.astype("uint32")))
             if sum(len(k) for k, _ in held[i]) > HELD:
