@@ -143,7 +143,7 @@ def test_header_only_file(spark, tmp_path):
     (tmp_path / "empty.csv").write_text(GOLDEN.splitlines()[0] + "\n")
     stg = to_staging(read_export_csv(spark, str(tmp_path)))
     assert one(P.staging_row_count(stg)) == {"row_count": 0}
-    assert one(P.missing_values(stg)) == {"missing_description": None, "missing_customer_id": None}
+    assert one(P.missing_values(stg)) == {"missing_description": 0, "missing_customer_id": 0}
     assert one(P.date_range(stg)) == {"earliest": None, "latest": None}
 
 
