@@ -147,7 +147,7 @@ def test_training_order_survives_files(spark, docs, tmp_path):
 def test_long_texts_are_scored_in_parts(monkeypatch):
     """Split wherever it may be, a text keeps its decisions; only the weights change at other moments."""
     text = " ".join(texts(40)).encode()
-    code = scoring.code_for(pd.DataFrame({"word": ["alpha", "beta"], "n": [5, 3]}))
+    code = scoring.code_for(scoring.byte_pairs(pd.DataFrame({"word": ["alpha", "beta"], "n": [5, 3]})))
     tables = [np.zeros(scoring.PART, dtype="uint16") for _ in scoring.ORDERS]
     model = scoring.Model(code, tables, np.full((scoring.GATES, len(scoring.ORDERS)), 0.4, dtype="float32"))
     whole = model.log10_probabilities([text, b"", text[:50]])
@@ -235,7 +235,7 @@ def test_page_text(spark):
 def test_next_bytes_share_one_probability():
     text = b"abc abd abcab"
     words = pd.DataFrame({"word": ["abc", "abd"], "n": [3, 2]})
-    code = scoring.code_for(words)
+    code = scoring.code_for(scoring.byte_pairs(words))
     model = model_of(text, code)
     # a text ends at once or starts with one of 256 bytes
     ended = 10 ** model.log10_probabilities([b""])[0]
@@ -243,12 +243,17 @@ def test_next_bytes_share_one_probability():
     assert ended + going_on == pytest.approx(1, abs=1e-4)
 
 
+def table_of(steps: np.ndarray) -> np.ndarray:
+    table = np.zeros(scoring.table_size(len(steps)), dtype="uint16")
+    scoring.place(table, steps, np.full(len(steps), 20, dtype="int8"))
+    return table
+
+
 def model_of(text: bytes, code) -> scoring.Model:
     """A model to which outcome 1 is likely wherever it knows the context from a text."""
     pair, hashes = scoring.contexts([text])
-    node = code.node[code.spread(code.start[pair], code.size[pair])].view("uint64")
-    steps = [np.repeat(h >> np.uint64(24) << np.uint64(24), code.size[pair]) | node for h in hashes]
-    tables = [scoring.table_of(len(s), [(s, np.full(len(s), 20, dtype="int8"))]) for s in steps]
+    places, owner = code.spread(code.start[pair], code.size[pair])
+    tables = [table_of((h >> np.uint64(24) << np.uint64(24))[owner] | code.node[places]) for h in hashes]
     return scoring.Model(code, tables, np.full((scoring.GATES, len(tables)), 0.5, dtype="float32"))
 
 
@@ -256,18 +261,19 @@ def first_byte_log10(model, byte: bytes) -> float:
     """log10 of the probability that a text starts with a byte: its score without the end that follows."""
     pair, hashes = scoring.contexts([byte])
     size = model.code.size[pair[:1]]
-    places = model.code.spread(model.code.start[pair[:1]], size)
-    x = np.array(list(model.odds([h[:1] for h in hashes], size, model.code.node[places]))) * model.code.sign[places]
+    places, owner = model.code.spread(model.code.start[pair[:1]], size)
+    odds = np.array(list(model.odds([h[:1] for h in hashes], owner, model.code.node[places].astype("int64"))))
+    x = odds / scoring.ODDS_STEPS * model.code.sign[places]
     chance = 1e-4 + (1 - 2e-4) / (1 + np.exp(-(model.weights[0] @ x)))
     return float(np.log10(chance).sum())
 
 
 def test_tables_grow_and_slots_know_their_context():
     known, others = np.random.default_rng(1).integers(0, 1 << 63, (2, 300_000), dtype="uint64") << np.uint64(1)
-    table = scoring.table_of(len(known), [(known >> np.uint64(8) << np.uint64(8), np.full(len(known), 20, dtype="int8"))])
+    table = table_of(known >> np.uint64(8) << np.uint64(8))
     assert len(table) >= 2 * len(known)
     model = scoring.Model(None, [table], None)
-    one, root = np.ones(len(known), dtype="int64"), np.zeros(len(known), dtype="int64")
+    one, root = np.arange(len(known)), np.zeros(len(known), dtype="int64")
     assert np.mean(next(model.odds([known], one, root)) > 0) > 0.75
     assert np.mean(next(model.odds([others], one, root)) != 0) < 0.002
 
@@ -291,7 +297,7 @@ def test_counts_passed_on_in_parts_add_up(monkeypatch):
 
 def test_weights_are_refined_within_a_short_text():
     words = pd.DataFrame({"word": ["abc", "abd"], "n": [3, 2]})
-    model = model_of(b"abc abd " * 100, scoring.code_for(words))
+    model = model_of(b"abc abd " * 100, scoring.code_for(scoring.byte_pairs(words)))
     short, long, other = model.log10_probabilities([b"abc abd " * 50, b"abc abd " * 100, b"dab"])
     assert abs(long - 2 * short) > 0.02 * abs(short)  # with weights that stay, twice the text costs twice as much
     assert other == pytest.approx(model.log10_probabilities([b"dab"])[0])

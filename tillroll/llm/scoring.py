@@ -11,8 +11,10 @@ values and follow the prediction errors of the text so far.
 Counts are learned from every training document; partitions count which bytes
 follow which, and Spark merges these counts piece by piece.  A table has at least
 ROOM slots for each decision that training brought up, so it grows with the
-training texts, and so does the memory that each process needs to score.  A slot
-keeps a check value of its context; another context that meets it there is new.
+training texts.  Spark brings the merged counts to each machine as files; there
+they become one copy of the tables on disk, which all processes map into memory.
+A slot keeps a check value of its context; another context that meets it there
+is new.
 
 Beside the mixed score there is a plain unigram score over words.  Frequent
 words are looked up where a text is read; only rare ones are joined by a shuffle.
@@ -20,14 +22,20 @@ words are looked up where a text is read; only rare ones are joined by a shuffle
 
 from __future__ import annotations
 
+import fcntl
 import heapq
+import os
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import xxhash
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +48,7 @@ ROOM = 2  # slots of a table for each decision it knows, at least
 PIECE_BITS = 8  # a table is added up in so many parts, by the first bits of the context's hash
 PART = 256 << PIECE_BITS  # slots come in so many, for each piece to have whole groups of 256, one for each node
 PAIR_BITS = 17  # a symbol and the one before it
-GROUP = 1 << 16  # bytes of text that are read together
+GROUP = 1 << 17  # bytes of text that are read together
 HELD = 1 << 22  # counts that a task holds before it passes them on
 ODDS_STEPS = 8  # log odds are kept in eighths
 SURE = 2  # log odds
@@ -49,10 +57,6 @@ BLOCK = 256  # decisions between two refinements of the weights, about 75 bytes
 RATE = 2e-4
 _ODD = np.uint64(0x9E3779B97F4A7C15)  # multiplying by it scatters 64-bit numbers
 
-# the log odds in a slot's entry, after its check value was compared by exclusive or: none if that left a difference
-_VALUES = np.zeros(1 << 16, dtype="float32")
-_VALUES[:256] = np.arange(256, dtype="uint8").view("int8") / np.float32(ODDS_STEPS)
-
 
 @dataclass(frozen=True)
 class Code:
@@ -68,9 +72,10 @@ class Code:
     node: np.ndarray
     sign: np.ndarray
 
-    def spread(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """The places start[i] to start[i] + size[i] for every i, one after another."""
-        return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
+    def spread(self, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places start[i] to start[i] + size[i] for every i, one after another, and the i of each."""
+        owner = np.repeat(np.arange(len(size)), size)
+        return (start - (np.cumsum(size) - size)).take(owner) + np.arange(len(owner)), owner
 
 
 def huffman(counts: Counter) -> list[list[tuple[int, int]]]:
@@ -89,20 +94,27 @@ def huffman(counts: Counter) -> list[list[tuple[int, int]]]:
     return [p[::-1] for p in path]
 
 
-def code_for(words: pd.DataFrame) -> Code:
-    """The code that suits texts of these words, each with its count `n`."""
+def byte_pairs(words: pd.DataFrame) -> pd.DataFrame:
+    """last, byte, n: how often each byte follows each other one in these words with spaces around them, each occurring `n` times."""
+    spelled = [w.encode() for w in words["word"]]
+    data = np.frombuffer(b" " + b"".join(w + b" " for w in spelled), dtype="uint8").astype("int64")
+    times = np.repeat(words["n"].to_numpy("int64"), [len(w) + 1 for w in spelled])
+    pairs, n = _sums(data[:-1] << 8 | data[1:], times) if len(times) else (times, times)
+    return pd.DataFrame({"last": pairs >> 8, "byte": pairs & 255, "n": n})
+
+
+def code_for(pairs: pd.DataFrame) -> Code:
+    """The code that suits texts in which bytes follow each other so often."""
     after: dict[int, Counter] = {}
     every: Counter = Counter({END: 1})
-    for word, n in zip(words["word"], words["n"]):
-        spaced = b" " + word.encode() + b" "
-        for last, byte in zip(spaced, spaced[1:]):
-            after.setdefault(last, Counter())[byte] += int(n)
-            every[byte] += int(n)
+    for last, byte, n in zip(*(pairs[c].tolist() for c in ("last", "byte", "n"))):
+        after.setdefault(last, Counter())[byte] += n
+        every[byte] += n
     usual = huffman(every)
     paths = [p for last in range(END + 1) for p in (huffman(after[last]) if last in after else usual)]
     size = np.array([len(p) for p in paths])
     node, outcome = np.array([step for p in paths for step in p] + [(0, 0.5)] * BLOCK).T
-    return Code(size, np.cumsum(size) - size, node.astype("int64"), (2 * outcome - 1).astype("float32"))
+    return Code(size, np.cumsum(size) - size, node.astype("uint8"), (2 * outcome - 1).astype("int8"))
 
 
 def contexts(texts: Sequence[bytes], spare: int = 0) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -188,11 +200,12 @@ class Model:
             done += len(group)
         return found
 
-    def odds(self, hashes: list[np.ndarray], size: np.ndarray, node: np.ndarray) -> Iterator[np.ndarray]:
-        """What each predictor knows of decisions, `size[i]` of them in context i; 0 if it never saw the context."""
+    def odds(self, hashes: list[np.ndarray], owner: np.ndarray, node: np.ndarray) -> Iterator[np.ndarray]:
+        """What each predictor knows of decisions, in eighths; 0 if it never saw the context, of which `owner` has the number."""
         for table, seen in zip(self.tables, hashes):
-            slot = np.repeat(first_slot(seen, table), size) ^ node
-            yield _VALUES.take(table.take(slot) ^ np.repeat(check_value(seen), size))
+            context = (first_slot(seen, table) << 16 | check_value(seen)).take(owner)
+            entry = table.take((context >> 16) ^ node) ^ context.astype("uint16")
+            yield entry.astype("uint8").view("int8") * (entry < 256)
 
     def read(self, texts: Sequence[bytes], known: int = 0, ends: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """log10 of the probability of each text and its end, and each text's weights after it.
@@ -211,29 +224,42 @@ class Model:
             size[fill - 1] = 0
         steps = np.add.reduceat(size, fill + 1 - length)
         size[fill], start[fill] = -steps % BLOCK, len(self.code.node) - BLOCK
-        places = self.code.spread(start, size)
-        node, sign = self.code.node.take(places), self.code.sign.take(places).reshape(-1, BLOCK)
-        odds = np.empty((len(sign), len(ORDERS), BLOCK), dtype="float32")
-        for i, found in enumerate(self.odds(hashes, size, node)):
-            odds[:, i] = found.reshape(-1, BLOCK)
+        places, owner = self.code.spread(start, size)
+        node = self.code.node.take(places).astype("int64")
 
+        # blocks are taken in turn: the first of every text, then the second, longest texts first
         blocks = -(-steps // BLOCK)
         longest = np.argsort(-blocks, kind="stable")
-        begin = (np.cumsum(blocks) - blocks)[longest]
-        weights = np.repeat(self.weights[None], len(texts), axis=0)
-        total = np.zeros(len(texts))
-        for t in range(blocks.max()):
-            now = begin[: np.count_nonzero(blocks > t)] + t
-            x, went, w = odds[now], sign[now], weights[: len(now)]
-            known = np.abs(x[:, -1])
-            gate = np.stack([known == 0, (known > 0) & (known < SURE), known >= SURE], axis=1).astype("float32")
-            agreed = (gate * (w @ x)).sum(axis=1) * went
+        begin = np.cumsum(blocks) - blocks
+        turns = [longest[: np.count_nonzero(blocks > t)] for t in range(blocks.max())]
+        text = np.concatenate(turns)
+        block = np.concatenate([begin[now] + t for t, now in enumerate(turns)])
+
+        # each predictor's log odds of what happened, under the gate that holds; 0 under the others
+        sign = self.code.sign.take(places).reshape(-1, BLOCK)[block]
+        odds = [found.reshape(-1, BLOCK)[block] for found in self.odds(hashes, owner, node)]
+        known = np.abs(odds[-1])
+        gates = (known == 0, (known > 0) & (known < SURE * ODDS_STEPS), known >= SURE * ODDS_STEPS)
+        inputs = np.empty((len(block), GATES, len(ORDERS), BLOCK), dtype="float32")
+        for i, found in enumerate(odds):
+            agreed = (found * sign).astype("float32") / ODDS_STEPS
+            for g, gate in enumerate(gates):
+                np.multiply(agreed, gate, out=inputs[:, g, i])
+        inputs = inputs.reshape(len(block), -1, BLOCK)
+
+        weights = np.repeat(self.weights.reshape(1, 1, -1), len(texts), axis=0)
+        chances = np.empty((len(block), 1, BLOCK), dtype="float32")
+        done = 0
+        for now in turns:
+            x, w, chance = inputs[done : done + len(now)], weights[: len(now)], chances[done : done + len(now)]
             # the probability given to what happened, kept away from 0 and 1
-            chance = np.float32(1e-4) + np.float32(1 - 2e-4) / (1 + np.exp(-np.clip(agreed, -30, 30)))
-            total[: len(now)] += (np.log10(chance) * np.abs(went)).sum(axis=1, dtype="float64")
-            w += np.float32(RATE) * ((gate * ((1 - chance) * went)[:, None]) @ x.transpose(0, 2, 1))
-        back = np.argsort(longest)
-        return total[back], weights[back]
+            np.divide(np.float32(1 - 2e-4), 1 + np.exp(np.minimum(-(w @ x), 30)), out=chance)
+            chance += np.float32(1e-4)
+            w += np.float32(RATE) * ((1 - chance) @ x.transpose(0, 2, 1))
+            done += len(now)
+        logs = (np.log(chances[:, 0]) * np.abs(sign)).sum(axis=1, dtype="float64")
+        total = np.bincount(text, weights=logs, minlength=len(texts)) / np.log(10)
+        return total, weights[np.argsort(longest)].reshape(-1, GATES, len(ORDERS))
 
 
 def first_slot(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -249,7 +275,7 @@ def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
 
 def _sums(keys: np.ndarray, *numbers: np.ndarray) -> list[np.ndarray]:
     """The distinct keys in order, and the sums of their numbers."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     return [keys[first], *(np.add.reduceat(n[order], first, dtype=n.dtype) for n in numbers)]
@@ -285,33 +311,67 @@ def _merge(keys: np.ndarray, n: np.ndarray, code: Code) -> tuple[np.ndarray, np.
     keys, n = _sums(keys, n.astype("int64"))
     pair = (keys & np.uint64((1 << PAIR_BITS) - 1)).astype("int64")
     size = code.size[pair]
-    places = code.spread(code.start[pair], size)
+    places, owner = code.spread(code.start[pair], size)
     # the hash down to its check value, then the node
-    steps = np.repeat(keys >> np.uint64(24) << np.uint64(24), size) | code.node[places].view("uint64")
-    n = np.repeat(n, size)
+    steps = (keys >> np.uint64(24) << np.uint64(24))[owner] | code.node[places]
+    n = n[owner]
     steps, yes, every = _sums(steps, n * (code.sign[places] > 0), n)
     odds = np.clip(np.rint((np.log(yes + 0.4) - np.log(every - yes + 0.4)) * ODDS_STEPS), -127, 127).astype("int8")
     order = np.argsort(every, kind="stable")
     return steps[order], odds[order]
 
 
-def table_of(known: int, pieces: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """A table with ROOM slots for each of `known` decisions; where two meet in a slot, the more frequent one has it."""
-    table = np.zeros(max(1, -(-ROOM * known // PART)) * PART, dtype="uint16")
-    for steps, odds in pieces:
-        slot = first_slot(steps, table) ^ (steps & np.uint64(0xFF)).astype("int64")
-        table[slot] = check_value(steps) | odds.view("uint8")
-    return table
+def table_size(known: int) -> int:
+    """ROOM slots for each of `known` decisions, in whole parts."""
+    return max(1, -(-ROOM * known // PART)) * PART
 
 
-def learn(docs: DataFrame, common: pd.DataFrame, text_col: str = "text", tuning_texts: int = 100) -> Model:
-    """Learn the tables from the texts, and the first weights from `tuning_texts` of them.
+def place(table: np.ndarray, steps: np.ndarray, odds: np.ndarray) -> None:
+    """Enter decisions into a table; where two meet in a slot, the later and more frequent one has it."""
+    slot = first_slot(steps, table) ^ (steps & np.uint64(0xFF)).astype("int64")
+    table[slot] = check_value(steps) | odds.view("uint8")
+
+
+@dataclass(frozen=True)
+class SharedTables:
+    """Tables that each machine makes from files which Spark has brought there; `known` counts each table's decisions."""
+
+    name: str
+    files: tuple[str, ...]
+    known: tuple[int, ...]
+
+    def _map(self, path: str, mode: str) -> list[np.ndarray]:
+        sizes = [table_size(k) for k in self.known]
+        return [np.memmap(path, "uint16", mode, 2 * sum(sizes[:i]), (size,)) for i, size in enumerate(sizes)]
+
+    @lru_cache(maxsize=1)
+    def open(self) -> list[np.ndarray]:
+        """This machine's copy: the first process that asks writes it, and the others wait for it."""
+        folder = SparkFiles.getRootDirectory()
+        path = os.path.join(folder, self.name)
+        with open(path + ".lock", "w") as lock:
+            fcntl.flock(lock, fcntl.LOCK_EX)
+            if not os.path.exists(path):
+                with open(path + ".new", "wb") as new:
+                    new.truncate(2 * sum(map(table_size, self.known)))
+                tables = self._map(path + ".new", "r+")
+                for file in self.files:
+                    for rows in pq.ParquetFile(os.path.join(folder, file)).iter_batches(8):
+                        for row in rows.to_pylist():
+                            place(tables[row["predictor"]], np.frombuffer(row["steps"], "uint64"), np.frombuffer(row["odds"], "int8"))
+                os.replace(path + ".new", path)
+        return self._map(path, "r")
+
+
+def learn(docs: DataFrame, words: DataFrame, text_col: str = "text", tuning_texts: int = 100) -> tuple[Code, SharedTables, np.ndarray]:
+    """The parts of a model: its tables learned from the texts, and the first weights from `tuning_texts` of them.
 
     The tuning texts are those of 200 to 20,000 bytes with the smallest hashes, at
     most one in twenty; the tables must not know them, so they are not counted.
-    `common` has frequent words and their counts; the code for bytes is made from them.
+    `words` has the words of the texts and their counts; the code for bytes is made from them.
     """
-    code = code_for(common)
+    pairs = words.mapInPandas(lambda batches: map(byte_pairs, batches), "last long, byte long, n long")
+    code = code_for(pairs.groupBy("last", "byte").agg(F.sum("n").alias("n")).toPandas())
     texts = docs.select(F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     fitting = F.length("text").between(200, 20_000)
     some = (
@@ -336,15 +396,14 @@ def learn(docs: DataFrame, common: pd.DataFrame, text_col: str = "text", tuning_
     merged = stored(counts.applyInPandas(merge, "predictor int, known long, steps binary, odds binary"), "scoring")
     known = {r["predictor"]: r["known"] for r in merged.groupBy("predictor").agg(F.sum("known").alias("known")).collect()}
 
-    def pieces(i: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for row in merged.where(F.col("predictor") == i).select("steps", "odds").toLocalIterator():
-            yield np.frombuffer(row["steps"], dtype="uint64"), np.frombuffer(row["odds"], dtype="int8")
-
-    tables = [table_of(known.get(i, 0), pieces(i)) for i in range(len(ORDERS))]
-    model = Model(code, tables, np.full((GATES, len(ORDERS)), 0.4, dtype="float32"))
+    files = merged.inputFiles() if known else []
+    for file in files:
+        docs.sparkSession.sparkContext.addFile(file)
+    tables = SharedTables(uuid.uuid4().hex, tuple(os.path.basename(f) for f in files), tuple(known.get(i, 0) for i in range(len(ORDERS))))
+    model = Model(code, tables.open(), np.full((GATES, len(ORDERS)), 0.4, dtype="float32"))
     for row in some:
         model = replace(model, weights=model.read([bytes(row["text"])])[1][0])
-    return model
+    return code, tables, model.weights
 
 
 def score(
@@ -363,14 +422,15 @@ def score(
     words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     n, distinct = words["n"] + ends, words["distinct"] + (ends > 0)
     common = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    model = learn(training, common, text_col)
+    code, tables, weights = learn(training, counts, text_col)
     known = {w.encode(): float(v) for w, v in zip(common["word"], np.log10(common["n"].to_numpy("float64") + 1))}
-    shared = docs.sparkSession.sparkContext.broadcast((model, known))
-    del model, known, common
+    shared = docs.sparkSession.sparkContext.broadcast((code, tables, weights, known))
+    del known, common
 
     @F.pandas_udf("score double, bytes long, n_tokens long, n_known long, known_sum double, rare array<long>")
     def read(texts: pd.Series) -> pd.DataFrame:
-        model, known = shared.value
+        code, tables, weights, known = shared.value
+        model = Model(code, tables.open(), weights)
         rows = []
         for text, log10 in zip(texts, model.log10_probabilities(list(texts))):
             tokens = text.lower().split()
