@@ -244,9 +244,9 @@ def test_next_bytes_share_one_probability():
 
 
 def table_of(steps: np.ndarray) -> np.ndarray:
-    table = np.zeros(scoring.table_size(len(steps)), dtype="uint16")
-    scoring.place(table, steps, np.full(len(steps), 20, dtype="int8"))
-    return table
+    slots, piece = scoring.table_size(len(steps)), steps >> np.uint64(64 - scoring.PIECE_BITS)
+    own = [steps[piece == i] for i in range(1 << scoring.PIECE_BITS)]
+    return np.concatenate([scoring.piece_of(slots, i, s, np.full(len(s), 20, dtype="int8")) for i, s in enumerate(own)])
 
 
 def model_of(text: bytes, code) -> scoring.Model:

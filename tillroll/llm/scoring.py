@@ -11,8 +11,8 @@ values and follow the prediction errors of the text so far.
 Counts are learned from every training document; partitions count which bytes
 follow which, and Spark merges these counts piece by piece.  A table has at least
 ROOM slots for each decision that training brought up, so it grows with the
-training texts.  Spark brings the merged counts to each machine as files; there
-they become one copy of the tables on disk, which all processes map into memory.
+training texts.  Tasks make its pieces, and Spark brings them to each machine as
+files; there they become one table on disk, which all processes map into memory.
 A slot keeps a check value of its context; another context that meets it there
 is new.
 
@@ -33,6 +33,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import xxhash
 from pyspark import SparkFiles
@@ -203,7 +204,7 @@ class Model:
     def odds(self, hashes: list[np.ndarray], owner: np.ndarray, node: np.ndarray) -> Iterator[np.ndarray]:
         """What each predictor knows of decisions, in eighths; 0 if it never saw the context, of which `owner` has the number."""
         for table, seen in zip(self.tables, hashes):
-            context = (first_slot(seen, table) << 16 | check_value(seen)).take(owner)
+            context = (first_slot(seen, len(table)) << 16 | check_value(seen)).take(owner)
             entry = table.take((context >> 16) ^ node) ^ context.astype("uint16")
             yield entry.astype("uint8").view("int8") * (entry < 256)
 
@@ -262,9 +263,9 @@ class Model:
         return total, weights[np.argsort(longest)].reshape(-1, GATES, len(ORDERS))
 
 
-def first_slot(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Where a context's decisions lie in a table: exclusive or with a node's number gives its slot."""
-    return ((hashes >> np.uint64(32)) * np.uint64(len(table)) >> np.uint64(32)).astype("int64")
+def first_slot(hashes: np.ndarray, slots: int) -> np.ndarray:
+    """Where a context's decisions lie in a table of so many slots: exclusive or with a node's number gives its slot."""
+    return ((hashes >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)).astype("int64")
 
 
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
@@ -326,23 +327,24 @@ def table_size(known: int) -> int:
     return max(1, -(-ROOM * known // PART)) * PART
 
 
-def place(table: np.ndarray, steps: np.ndarray, odds: np.ndarray) -> None:
-    """Enter decisions into a table; where two meet in a slot, the later and more frequent one has it."""
-    slot = first_slot(steps, table) ^ (steps & np.uint64(0xFF)).astype("int64")
-    table[slot] = check_value(steps) | odds.view("uint8")
+def piece_of(slots: int, piece: int, steps: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """One piece of a table; where two decisions meet in a slot, the later and more frequent one has it."""
+    cells = np.zeros(slots >> PIECE_BITS, dtype="uint16")
+    slot = first_slot(steps, slots) ^ (steps & np.uint64(0xFF)).astype("int64")
+    cells[slot - piece * len(cells)] = check_value(steps) | odds.view("uint8")
+    return cells
 
 
 @dataclass(frozen=True)
 class SharedTables:
-    """Tables that each machine makes from files which Spark has brought there; `known` counts each table's decisions."""
+    """Tables of so many `slots` that each machine puts together from files of pieces which Spark has brought there."""
 
     name: str
     files: tuple[str, ...]
-    known: tuple[int, ...]
+    slots: tuple[int, ...]
 
     def _map(self, path: str, mode: str) -> list[np.ndarray]:
-        sizes = [table_size(k) for k in self.known]
-        return [np.memmap(path, "uint16", mode, 2 * sum(sizes[:i]), (size,)) for i, size in enumerate(sizes)]
+        return [np.memmap(path, "uint16", mode, 2 * sum(self.slots[:i]), (n,)) for i, n in enumerate(self.slots)]
 
     @lru_cache(maxsize=1)
     def open(self) -> list[np.ndarray]:
@@ -353,12 +355,13 @@ class SharedTables:
             fcntl.flock(lock, fcntl.LOCK_EX)
             if not os.path.exists(path):
                 with open(path + ".new", "wb") as new:
-                    new.truncate(2 * sum(map(table_size, self.known)))
+                    new.truncate(2 * sum(self.slots))
                 tables = self._map(path + ".new", "r+")
                 for file in self.files:
                     for rows in pq.ParquetFile(os.path.join(folder, file)).iter_batches(8):
                         for row in rows.to_pylist():
-                            place(tables[row["predictor"]], np.frombuffer(row["steps"], "uint64"), np.frombuffer(row["odds"], "int8"))
+                            pieces = tables[row["predictor"]].reshape(1 << PIECE_BITS, -1)
+                            pieces[row["piece"]] = np.frombuffer(pa.decompress(row["cells"], pieces[0].nbytes, "zstd"), "uint16")
                 os.replace(path + ".new", path)
         return self._map(path, "r")
 
@@ -390,16 +393,23 @@ def learn(docs: DataFrame, words: DataFrame, text_col: str = "text", tuning_text
     def merge(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [(np.frombuffer(k, dtype="uint64"), np.frombuffer(n, dtype="uint32")) for b in batches for k, n in zip(b["keys"], b["n"])]
         steps, odds = _merge(*map(np.concatenate, zip(*parts)), code)
-        yield pd.DataFrame({"predictor": [key[0]], "known": [len(odds)], "steps": [steps.tobytes()], "odds": [odds.tobytes()]})
+        yield pd.DataFrame({"predictor": [key[0]], "piece": [key[1]], "known": [len(odds)], "steps": [steps.tobytes()], "odds": [odds.tobytes()]})
 
     counts = texts.mapInPandas(count, "predictor int, piece int, keys binary, n binary").groupBy("predictor", "piece")
-    merged = stored(counts.applyInPandas(merge, "predictor int, known long, steps binary, odds binary"), "scoring")
+    merged = stored(counts.applyInPandas(merge, "predictor int, piece int, known long, steps binary, odds binary"), "scoring")
     known = {r["predictor"]: r["known"] for r in merged.groupBy("predictor").agg(F.sum("known").alias("known")).collect()}
 
-    files = merged.inputFiles() if known else []
+    slots = tuple(table_size(known.get(i, 0)) for i in range(len(ORDERS)))
+
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for r in (r for b in batches for r in b.itertuples()):
+            cells = piece_of(slots[r.predictor], r.piece, np.frombuffer(r.steps, "uint64"), np.frombuffer(r.odds, "int8"))
+            yield pd.DataFrame({"predictor": [r.predictor], "piece": [r.piece], "cells": [pa.compress(cells, "zstd", asbytes=True)]})
+
+    files = stored(merged.drop("known").mapInPandas(build, "predictor int, piece int, cells binary"), "scoring").inputFiles()
     for file in files:
         docs.sparkSession.sparkContext.addFile(file)
-    tables = SharedTables(uuid.uuid4().hex, tuple(os.path.basename(f) for f in files), tuple(known.get(i, 0) for i in range(len(ORDERS))))
+    tables = SharedTables(uuid.uuid4().hex, tuple(os.path.basename(f) for f in files), slots)
     model = Model(code, tables.open(), np.full((GATES, len(ORDERS)), 0.4, dtype="float32"))
     for row in some:
         model = replace(model, weights=model.read([bytes(row["text"])])[1][0])
