@@ -176,7 +176,20 @@ def test_language_falls_back_to_runs(spark):
     model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert model.predict("the")[0] == model.predict("thingthen")[0] == "en"
     assert model.predict("derwieder")[0] == "de"
-    assert model.predict(None) == model.predict("12 ?") == ("und", 0.0)
+    assert model.predict(None) == model.predict("12 ?") == model.predict("½ ² Ⅳ") == ("und", 0.0)
+
+
+def test_small_languages_keep_their_words(spark):
+    """Twenty languages, the first with most of the documents, each with words of its own."""
+    rng = random.Random(3)
+    words = {f"l{i}": ["".join(rng.choices("abcdefghij", k=7)) for _ in range(30)] for i in range(20)}
+    rows = [(lang, " ".join(rng.choices(own, k=20))) for lang, own in words.items() for _ in range(100 if lang == "l0" else 5)]
+    docs = spark.createDataFrame([(i, t, lang, 9) for i, (lang, t) in enumerate(rows)], "doc_id long, text string, lang string, score int")
+    model = language.learn(docs, per_language=10, max_entries=40)
+    found = language.identify(docs, model)
+    assert found.columns == ["doc_id", "text", "lang", "lang_pred", "score"]
+    assert found.where("lang != lang_pred").count() == 0
+    assert language.training_sample(docs, "doc_id", "lang", 10).count() == 10 + 19 * 5
 
 
 def test_scores(spark, docs):

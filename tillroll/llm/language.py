@@ -6,18 +6,18 @@ knows: runs of four characters first, then three, two and one.  A text's
 language is the one with the highest sum over all its words.
 
 The model is learned from a bounded sample of labelled documents and holds a
-bounded number of words and character runs, so it fits every worker whatever
-the size of the corpus.
+bounded number of words and character runs for each language, so it fits every
+worker whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +25,8 @@ from tillroll.llm.tables import stored
 
 UNKNOWN = "und"
 RUNS = (4, 3, 2, 1)
-_WORD = re.compile(r"[^\W\d_]+")
+SHARDS = 256
+_WORD = regex.compile(r"\p{L}+")
 
 
 @dataclass(frozen=True)
@@ -69,8 +70,12 @@ class LanguageModel:
 def training_sample(docs: DataFrame, id_col: str, lang_col: str, per_language: int) -> DataFrame:
     """At most `per_language` documents of each language, chosen by a hash of the id."""
     ids = docs.where(F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    return ids.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).select("id").distinct()
+    rows = ids.withColumn("hash", F.xxhash64("id"))
+    # first within each shard of a language, so that no task ranks a whole language
+    for part in (["lang", F.pmod(F.hash("id"), F.lit(SHARDS))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*part).orderBy("hash", "id"))
+        rows = rows.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank")
+    return rows.select("id").distinct()
 
 
 def learn(
@@ -83,12 +88,13 @@ def learn(
 ) -> LanguageModel:
     """Learn from a sample of at most `per_language` labelled documents of each language.
 
-    The words and the character runs of each length that occur most often are
-    kept, `max_entries` of each kind.  Rows without language teach nothing.
+    Each language keeps its `max_entries` most frequent words, and as many
+    character runs of each length.  Rows without language teach nothing, and
+    repeated rows count each time.
     """
     chosen = training_sample(docs, id_col, lang_col, per_language)
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    sample = sample.where("lang is not null and text is not null").join(chosen, "id", "left_semi")
+    sample = sample.where("lang is not null and text is not null").join(F.broadcast(chosen), "id", "left_semi")
     words = stored(
         sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("entry"))
         .where("entry != ''")
@@ -103,12 +109,17 @@ def learn(
         runs = F.explode(F.transform(starts, lambda s: F.substring("entry", s, F.lit(n))))
         kinds.append(marked.where(F.length("entry") >= n).select("lang", "n", runs.alias("entry")))
     names = sorted(r["lang"] for r in words.select("lang").distinct().collect())
+    most = Window.partitionBy("lang").orderBy(F.desc("n"), "entry")
+    kinds = [
+        counts.groupBy("lang", "entry").agg(F.sum("n").alias("n")).withColumn("kept", F.row_number().over(most) <= max_entries)
+        for counts in kinds
+    ]
     tables = [
         counts.groupBy("entry")
-        .agg(F.sum("n").alias("all"), *[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n_{i}") for i, lang in enumerate(names)])
-        .orderBy(F.desc("all"), "entry")
-        .limit(max_entries)
-        .drop("all")
+        .agg(F.max("kept").alias("kept"), *[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n_{i}") for i, lang in enumerate(names)])
+        .where("kept")
+        .drop("kept")
+        .orderBy("entry")
         .toPandas()
         for counts in kinds
     ]
@@ -122,11 +133,13 @@ def learn(
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Adds `lang_pred` and `score` (0 to 1) to the documents, from the whole text alone."""
+    """Adds `lang_pred` and `score` (0 to 1) to the documents, from the whole text alone; they replace columns of these names."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def of(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return docs.withColumn("_found", of(F.col(text_col))).select(*[F.col(f"`{c}`") for c in docs.columns], "_found.*")
+    return docs.withColumn("_found", of(F.col(text_col))).select(
+        *[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")], "_found.*"
+    )
