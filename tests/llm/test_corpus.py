@@ -245,6 +245,37 @@ def test_page_text(spark):
     assert html.page_blocks("<div>" * 5000 + "end", (deep, ""))[0][0][0] == "end"
 
 
+NOTICE = "<div><p>All our shops are closed on Monday.</p></div>"
+
+
+@pytest.mark.parametrize(
+    "titles, stubs, n", [(["News"], [], 20), (None, ["<p>Moved</p>"], 20), (None, [], 5)], ids=["one title", "a stub", "five pages"]
+)
+def test_every_host_has_a_template(spark, titles, stubs, n):
+    stories = [f"<title>{titles[0] if titles else i}</title>{NOTICE}<h1>Day {i}</h1><p>{t} {t} {i}</p>" for i, t in enumerate(texts(n))]
+    pages = spark.createDataFrame([(i, "http://h/", h) for i, h in enumerate(stories + stubs)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html.extract(pages).collect()}
+    assert all("closed" not in got[i] and got[i].startswith(f"Day {i}\n\n") and got[i].endswith(f" {i}") for i in range(n))
+    assert all(got[n + i] == "Moved" for i in range(len(stubs)))
+
+
+def test_forms_around_a_page_keep_its_article():
+    def text(page: str) -> list[str]:
+        return [b[0] for b in html.page_blocks(page, None)[0]]
+
+    assert text("<form><nav>menu</nav><article><p>Story</p></article></form>") == ["Story"]
+    assert text("<body><form><div><p>Story</p></div><form-end></form></body>") == ["Story"]
+    assert text("<p>Story</p><form><p>Your name</p></form>") == ["Story"]
+    assert text("<form>Password <input></form>") == []
+
+
+def test_very_long_pages_are_aligned():
+    pages = ["".join(f"<p>{name} {i}</p>" for i in range(10_000)) + "<p>Closed on Monday</p>" + f"<p>{name}</p>" * 10_000 for name in "ab"]
+    blocks, votes = html.page_blocks(pages[0], html.parse(pages[1]))
+    assert votes and len(blocks) == 20_001
+    assert [b[0] for b in blocks if b[2]] == ["Closed on Monday"]
+
+
 def test_next_bytes_share_one_probability():
     text = b"abc abd abcab"
     words = pd.DataFrame({"word": ["abc", "abd"], "n": [3, 2]})
