@@ -9,7 +9,7 @@ from tillroll import schema as S
 from tillroll.operators import normalize as N
 from tillroll.operators import profiling as P
 from tillroll.operators.validation import line_violations
-from tillroll.sources.staging import to_staging
+from tillroll.sources.staging import repeated_files, to_staging
 from tillroll.streaming import views
 from tillroll.streaming.ingest import current_database, start_export_stream
 
@@ -109,3 +109,13 @@ def test_a_file_that_lands_in_parts_is_ingested_whole(spark, scratch):
     _same(views.file_profile(spark, state), P.file_quality_profile(stg))
     _same(views.late_lines(spark, state), P.file_figures(stg).select(*P.LATE_COLUMNS))
     _same(views.quarantine(spark, state), line_violations(stg))
+
+
+def test_only_files_that_repeat_a_line_are_compared(spark):
+    # the export lines are made up for the test: the first file arrives twice, the third has far line numbers
+    f1, f2, f3 = _rows("e1.csv", CUT1, FILE1), _rows("e2.csv", CUT2, FILE2), _rows("e3.csv", CUT3, FILE3)
+    f3 = [(*r[:9], r[9] + 64 * i, r[10]) for i, r in enumerate(f3)]
+    export = spark.createDataFrame(f1 + f2 + f3 + f1, S.EXPORT)
+    assert [r[0] for r in repeated_files(export).collect()] == ["e1.csv"]
+    assert sorted(map(str, to_staging(export).collect())) == sorted(map(str, spark.createDataFrame(f1 + f2 + f3, S.EXPORT).collect()))
+    assert [tuple(r) for r in P.redelivered_files(export).collect()] == [("e1.csv", 6, 12, 2)]
