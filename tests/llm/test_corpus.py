@@ -276,6 +276,14 @@ def test_very_long_pages_are_aligned():
     assert [b[0] for b in blocks if b[2]] == ["Closed on Monday"]
 
 
+@pytest.mark.parametrize("n", [10, 100, 1000])
+def test_lists_of_any_length_have_the_largest_matching(n):
+    lines = "".join(f"<p>{{0}} {i}</p>" for i in range(n))
+    page, reference = (html.parse(h)[0] for h in ("<h2>News</h2>" + lines.format("a"), lines.format("b") + "<h2>Old</h2>"))
+    # the root and all paragraphs with their texts; the headings stand at different ends
+    assert len(html.align(page, reference)) == 1 + 2 * n
+
+
 def test_next_bytes_share_one_probability():
     text = b"abc abd abcab"
     words = pd.DataFrame({"word": ["abc", "abd"], "n": [3, 2]})
