@@ -347,6 +347,20 @@ def test_counts_passed_on_in_parts_add_up(monkeypatch):
     assert counted() == whole and whole.total() == len(scoring.ORDERS) * sum(len(t) + 1 for t in texts)
 
 
+def test_the_model_learns_from_every_text(spark):
+    # digits made up for the test, so that no text tells the longer contexts of another
+    rng = random.Random(1)
+    rows = [(i, "".join(rng.choices("0123456789abcdef", k=300))) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    learned = scoring.learn(docs, scoring.word_counts(docs, "text"))
+    _, hashes = scoring.contexts([text.encode() for _, text in rows])
+    for table, seen in zip(learned[1].open(), hashes):
+        # the slots of a context lie side by side, in a group of 256
+        groups = table.reshape(-1, 256)[scoring.first_slot(seen, len(table)) >> 8]
+        known = ((groups & 0xFF00) == scoring.check_value(seen)[:, None]).any(axis=1)
+        assert min(k.mean() for k in known.reshape(len(rows), -1)) > 0.9
+
+
 def test_weights_are_refined_within_a_short_text():
     words = pd.DataFrame({"word": ["abc", "abd"], "n": [3, 2]})
     model = model_of(b"abc abd " * 100, scoring.code_for(scoring.byte_pairs(words)))
