@@ -11,7 +11,7 @@ from tillroll.operators import profiling as P
 from tillroll.operators.validation import line_violations
 from tillroll.sources.staging import repeated_files, to_staging
 from tillroll.streaming import views
-from tillroll.streaming.ingest import current_database, start_export_stream
+from tillroll.streaming.ingest import StreamState, current_database, process_batch, start_export_stream
 
 CUT1 = dt.datetime(2011, 6, 2, 6, 0)
 CUT2 = dt.datetime(2011, 6, 3, 6, 0)
@@ -119,3 +119,19 @@ def test_only_files_that_repeat_a_line_are_compared(spark):
     assert [r[0] for r in repeated_files(export).collect()] == ["e1.csv"]
     assert sorted(map(str, to_staging(export).collect())) == sorted(map(str, spark.createDataFrame(f1 + f2 + f3, S.EXPORT).collect()))
     assert [tuple(r) for r in P.redelivered_files(export).collect()] == [("e1.csv", 6, 12, 2)]
+
+
+def test_a_batch_is_read_once_for_all_partials(spark, scratch):
+    rows = _rows("e1.csv", CUT1, FILE1)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    batch = spark.createDataFrame(rows, S.EXPORT).mapInPandas(counted, S.EXPORT)
+    process_batch(spark, StreamState(scratch), batch, 0)
+    # once to name the files, once to find repeated lines, and once each for the lines of files without and with them
+    assert read.value <= 4 * len(rows)
+    _same(views.quarantine(spark, scratch), line_violations(spark.createDataFrame(rows, S.EXPORT)))
