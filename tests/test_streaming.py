@@ -135,3 +135,16 @@ def test_a_batch_is_read_once_for_all_partials(spark, scratch):
     # once to name the files, once to find repeated lines, and once each for the lines of files without and with them
     assert read.value <= 4 * len(rows)
     _same(views.quarantine(spark, scratch), line_violations(spark.createDataFrame(rows, S.EXPORT)))
+
+
+def test_the_distinct_items_are_made_once_for_all_tables(spark, scratch):
+    # the export lines are made up for the test; the later file repeats an item of the first
+    rows = _rows("e1.csv", CUT1, FILE1) + _rows("e2.csv", CUT2, [*FILE2, FILE1[0]])
+    for i, name in enumerate(("e1.csv", "e2.csv")):
+        process_batch(spark, StreamState(scratch), spark.createDataFrame([r for r in rows if r[8] == name], S.EXPORT), i)
+    tables = views.write_current_tables(spark, scratch, scratch + "/tables")
+    # the numbering starts from written items, not from the lines of the stream
+    built = spark.read.parquet(scratch + "/tables/built/invoice_items")
+    assert built.count() == built.distinct().count()
+    expected, _ = N.purge_bad_debt(N.build_database(spark.createDataFrame(rows, S.EXPORT)))
+    _same(tables.invoice_items.drop("item_id"), expected.invoice_items)
